@@ -77,7 +77,7 @@ def null_safe_match(left, right, keys: Iterable[str] = NATURAL_KEY) -> Column:
 
 
 # Value rules of the source schema, in the order quarantine applies them.
-USER_ID_PATTERN = "^[0-9a-f]{64}$"
+USER_ID_PATTERN = r"\A[0-9a-f]{64}\z"
 
 
 def rule_no_time(ts="timestamp") -> Column:
