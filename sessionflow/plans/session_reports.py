@@ -173,3 +173,107 @@ def duration_quantiles(summary: DataFrame, accuracy: int = 10000) -> DataFrame:
 def approx_session_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median, 90th and 99th percentile session duration per product."""
     return duration_quantiles(summarise_sessions(label_actions(load(spark, data_dir, USAGE_EVENTS))))
+
+
+# Reference SQL (DuckDB) for the exact reports, over a view named usage_events.
+_LABELLED_ACTIONS_CTE = """
+k AS (
+  SELECT DISTINCT user_id, event_id, timestamp, product_code FROM usage_events
+  WHERE event_id IN ('a', 'b', 'c') AND user_id IS NOT NULL AND product_code IS NOT NULL
+    AND timestamp IS NOT NULL),
+m AS (SELECT *, epoch_us(timestamp) // 1000000 AS s FROM k),
+mk AS (
+  SELECT *, CASE WHEN lag(s) OVER w IS NULL OR s - lag(s) OVER w > 300 THEN s END AS mark
+  FROM m WINDOW w AS (PARTITION BY user_id, product_code ORDER BY s)),
+lab AS (
+  SELECT *, max(mark) OVER (PARTITION BY user_id, product_code ORDER BY s
+                            RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS start
+  FROM mk),
+sess AS (
+  SELECT user_id, product_code, user_id || '#' || product_code || '#' || CAST(start AS VARCHAR) AS user_session_id,
+         min(timestamp) AS session_start, max(timestamp) AS session_end,
+         max(s) - min(s) AS duration_seconds, count(*) AS actions
+  FROM lab GROUP BY user_id, product_code, start)
+"""
+
+SESSIONIZE_ACTIONS_SQL = (
+    "WITH" + _LABELLED_ACTIONS_CTE + """,
+allk AS (SELECT DISTINCT user_id, event_id, timestamp, product_code FROM usage_events
+         WHERE event_id IN ('a', 'b', 'c'))
+SELECT allk.user_id, allk.event_id, allk.timestamp, allk.product_code,
+       CAST(allk.timestamp AS DATE) AS date,
+       allk.user_id || '#' || allk.product_code || '#' || CAST(lab.start AS VARCHAR) AS user_session_id
+FROM allk LEFT JOIN lab
+  ON allk.user_id = lab.user_id AND allk.event_id = lab.event_id
+ AND allk.timestamp = lab.timestamp AND allk.product_code = lab.product_code
+"""
+)
+
+SESSION_SUMMARY_SQL = "WITH" + _LABELLED_ACTIONS_CTE + " SELECT * FROM sess"
+
+SESSION_SIZE_HISTOGRAM_SQL = (
+    "WITH"
+    + _LABELLED_ACTIONS_CTE
+    + """
+SELECT product_code, actions, count(*) AS sessions,
+       count(*) / sum(count(*)) OVER (PARTITION BY product_code) AS share
+FROM sess GROUP BY product_code, actions
+"""
+)
+
+DAILY_PRODUCT_USAGE_SQL = (
+    "WITH"
+    + _LABELLED_ACTIONS_CTE
+    + """,
+a AS (SELECT CAST(timestamp AS DATE) AS date, product_code, count(DISTINCT user_id) AS users,
+             count(*) AS actions FROM lab GROUP BY ALL),
+st AS (SELECT CAST(session_start AS DATE) AS date, product_code, count(*) AS n FROM sess GROUP BY ALL)
+SELECT a.date, a.product_code, a.users, coalesce(st.n, 0) AS sessions_started, a.actions
+FROM a LEFT JOIN st ON a.date = st.date AND a.product_code = st.product_code
+"""
+)
+
+HOURLY_SESSION_STARTS_SQL = (
+    "WITH"
+    + _LABELLED_ACTIONS_CTE
+    + " SELECT product_code, CAST(hour(session_start) AS INTEGER) AS hour, count(*) AS sessions FROM sess GROUP BY ALL"
+)
+
+TOP_USERS_BY_SESSIONS_SQL = (
+    "WITH"
+    + _LABELLED_ACTIONS_CTE
+    + """,
+u AS (SELECT product_code, user_id, count(*) AS sessions, sum(actions) AS actions FROM sess GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY product_code ORDER BY sessions DESC, user_id) AS rank FROM u)
+SELECT product_code, CAST(rank AS INTEGER) AS rank, user_id, sessions, CAST(actions AS BIGINT) AS actions
+FROM r WHERE rank <= 10
+"""
+)
+
+SESSION_GAP_HISTOGRAM_SQL = (
+    "WITH"
+    + _LABELLED_ACTIONS_CTE
+    + """,
+g AS (SELECT s - lag(s) OVER (PARTITION BY user_id, product_code ORDER BY s) AS gap FROM m)
+SELECT gap AS gap_seconds, count(*) AS pairs, gap <= 300 AS continues
+FROM g WHERE gap BETWEEN 0 AND 600 GROUP BY gap
+"""
+)
+
+EXACT_TIME_SESSION_WINDOWS_SQL = """
+WITH k AS (
+  SELECT DISTINCT user_id, event_id, timestamp, product_code FROM usage_events
+  WHERE event_id IN ('a', 'b', 'c') AND user_id IS NOT NULL AND product_code IS NOT NULL
+    AND timestamp IS NOT NULL),
+m AS (SELECT *, epoch_us(timestamp) AS us FROM k),
+mk AS (
+  SELECT *, CASE WHEN lag(us) OVER w IS NULL OR us - lag(us) OVER w > 300000000 THEN us END AS mark
+  FROM m WINDOW w AS (PARTITION BY user_id, product_code ORDER BY us)),
+lab AS (
+  SELECT *, max(mark) OVER (PARTITION BY user_id, product_code ORDER BY us
+                            RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS start
+  FROM mk)
+SELECT user_id, product_code, min(timestamp) AS window_start,
+       max(timestamp) + INTERVAL 300 SECOND AS window_end, count(*) AS actions
+FROM lab GROUP BY user_id, product_code, start
+"""
