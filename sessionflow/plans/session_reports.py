@@ -21,7 +21,9 @@ from sessionflow.operators.sessions import (
 )
 from sessionflow.sources.tables import USAGE_EVENTS, load
 
-_VALID = F.col("user_id").isNotNull() & F.col("product_code").isNotNull() & F.col("timestamp").isNotNull()
+def _labelable():
+    """Rows that can carry a session id: user, product and time all present."""
+    return F.col("user_id").isNotNull() & F.col("product_code").isNotNull() & F.col("timestamp").isNotNull()
 
 
 def action_keys(usage: DataFrame) -> DataFrame:
@@ -31,7 +33,7 @@ def action_keys(usage: DataFrame) -> DataFrame:
 
 def label_actions(usage: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Distinct user-action keys that can carry a session id, labelled, with ``date``."""
-    keys = action_keys(usage).where(_VALID)
+    keys = action_keys(usage).where(_labelable())
     return sessionize(keys, gap_seconds=gap_seconds).withColumn("date", F.to_date("timestamp"))
 
 
@@ -42,8 +44,8 @@ def sessionize_actions(spark: SparkSession, data_dir: str, gap_seconds: int = SE
     shuffle of the distinct keys.
     """
     keys = action_keys(load(spark, data_dir, USAGE_EVENTS))
-    labelled = sessionize(keys.where(_VALID), gap_seconds=gap_seconds)
-    unlabelled = keys.where(~_VALID).withColumn("user_session_id", F.lit(None).cast("string"))
+    labelled = sessionize(keys.where(_labelable()), gap_seconds=gap_seconds)
+    unlabelled = keys.where(~_labelable()).withColumn("user_session_id", F.lit(None).cast("string"))
     return labelled.unionByName(unlabelled).withColumn("date", F.to_date("timestamp")).select(
         *NATURAL_KEY, "date", "user_session_id"
     )
@@ -144,13 +146,13 @@ def gap_histogram(keys: DataFrame, max_gap: int = 600, gap_seconds: int = SESSIO
 
 def session_gap_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histogram of gaps between consecutive actions around the session limit."""
-    keys = action_keys(load(spark, data_dir, USAGE_EVENTS)).where(_VALID)
+    keys = action_keys(load(spark, data_dir, USAGE_EVENTS)).where(_labelable())
     return gap_histogram(keys)
 
 
 def exact_time_session_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap windows on exact timestamps (300.9 s splits), one row per window."""
-    keys = action_keys(load(spark, data_dir, USAGE_EVENTS)).where(_VALID)
+    keys = action_keys(load(spark, data_dir, USAGE_EVENTS)).where(_labelable())
     return exact_time_windows(keys).select(
         "user_id", "product_code", "window_start", "window_end", "actions"
     )
