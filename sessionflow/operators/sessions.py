@@ -49,24 +49,6 @@ _N_S = "_sf_n_starts"
 _HEAD = "_sf_head"
 
 
-def _require_not_null(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Fail the job with a clear message when a session key or time is NULL."""
-    guarded = []
-    for c in df.columns:
-        if c in cols:
-            guarded.append(
-                F.when(
-                    F.col(c).isNull(),
-                    F.raise_error(F.lit(f"sessionize: NULL in column {c}; filter or split such rows first")),
-                )
-                .otherwise(F.col(c))
-                .alias(c)
-            )
-        else:
-            guarded.append(F.col(c))
-    return df.select(*guarded)
-
-
 def session_starts(
     df: DataFrame,
     time_col: str,
@@ -78,11 +60,12 @@ def session_starts(
 ) -> DataFrame:
     """Add ``out``: the session start of each row, in the unit of ``time_col``.
 
-    ``time_col`` is a non-NULL ``long`` (whole seconds, microseconds, ...) and
-    ``gap`` and ``bucket`` use the same unit. Two consecutive actions belong to
-    one session when their difference is at most ``gap``. Rows with the same
-    time share a session. Key columns and the time must not be NULL; the job
-    fails with a clear message if they are.
+    ``time_col`` is a ``long`` (whole seconds, microseconds, ...) and ``gap``
+    and ``bucket`` use the same unit. Two consecutive actions belong to one
+    session when their difference is at most ``gap``. Rows with the same time
+    share a session. A row with a NULL key column or time has no session and
+    is not returned: callers split such rows off first (see
+    :func:`rows_without_session`) or reject them.
 
     ``start_hint`` optionally names a column that, on a row that starts a
     session, replaces the row's own time as the session start. Incremental
@@ -94,7 +77,11 @@ def session_starts(
     hint = F.col(start_hint) if start_hint else F.lit(None).cast("long")
     part = keys + [_B]
 
-    rows = _require_not_null(df, keys + [time_col]).withColumn(_B, F.floor(t / F.lit(bucket)))
+    present = None
+    for c in keys + [time_col]:
+        present = F.col(c).isNotNull() if present is None else present & F.col(c).isNotNull()
+    # Same predicate on both uses of the rows, so they share one plan below the window.
+    rows = df.where(present).withColumn(_B, F.floor(t / F.lit(bucket)))
     w = Window.partitionBy(*part).orderBy(t)
     rows = rows.withColumn(_PREV, F.lag(t).over(w))
     rows = rows.withColumn(
@@ -133,6 +120,14 @@ def session_starts(
     return labelled.withColumn(out, start).drop(_B, _PREV, _MARK, _LOCAL, _FIRST_S, _HEAD)
 
 
+def rows_without_session(df: DataFrame, keys: Sequence[str] = SESSION_KEYS, ts: str = "timestamp") -> DataFrame:
+    """Rows that cannot be sessionized: a NULL key column or time."""
+    missing = None
+    for c in list(keys) + [ts]:
+        missing = F.col(c).isNull() if missing is None else missing | F.col(c).isNull()
+    return df.where(missing)
+
+
 def sessionize(
     df: DataFrame,
     keys: Sequence[str] = SESSION_KEYS,

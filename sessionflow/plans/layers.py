@@ -41,7 +41,7 @@ from sessionflow.model import (
 from sessionflow.operators.dedupe import distinct_by_key
 from sessionflow.operators.filters import filter_arrival_day, filter_date_range, filter_user_actions
 from sessionflow.operators.merge import rows_absent_from
-from sessionflow.operators.sessions import DEFAULT_BUCKET_SECONDS, sessionize
+from sessionflow.operators.sessions import DEFAULT_BUCKET_SECONDS, rows_without_session, sessionize
 from sessionflow.sources import tables
 from sessionflow.sources.deliveries import read_all_deliveries, read_delivery
 from sessionflow.sources.workspace import checkpoint_root
@@ -114,13 +114,19 @@ def bronze_to_silver(
 
 
 def _split_null_keys(df: DataFrame, null_keys: str) -> DataFrame:
-    if null_keys == "skip":
-        return df.where(
-            F.col("user_id").isNotNull() & F.col("product_code").isNotNull() & F.col("timestamp").isNotNull()
-        )
-    if null_keys != "fail":
+    """Apply the NULL-key policy: ``fail`` stops the job, ``skip`` leaves such rows out."""
+    if null_keys not in ("fail", "skip"):
         raise ValueError(f"null_keys must be 'fail' or 'skip', not {null_keys!r}")
-    return df
+    if null_keys == "fail":
+        bad = rows_without_session(df).select(*NATURAL_KEY).limit(1).collect()
+        if bad:
+            raise ValueError(
+                "gold: an action has a NULL user_id, product_code or timestamp and cannot get a "
+                f"session id (first one: {tuple(bad[0])}); rerun with null_keys='skip' to leave such rows out"
+            )
+    return df.where(
+        F.col("user_id").isNotNull() & F.col("product_code").isNotNull() & F.col("timestamp").isNotNull()
+    )
 
 
 def _seeds(gold: DataFrame, lo: _dt.date, gap_seconds: int) -> DataFrame:

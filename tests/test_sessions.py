@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from helpers import epoch, events, python_sessions
 from sessionflow.operators.dedupe import distinct_by_key
 from sessionflow.operators.filters import filter_user_actions
-from sessionflow.operators.sessions import exact_time_windows, session_starts, sessionize
+from sessionflow.operators.sessions import exact_time_windows, rows_without_session, session_starts, sessionize
 
 # Made-up users and products for the boundary cases.
 CASE_A = [
@@ -53,10 +53,10 @@ def test_before_1970_starts_keep_their_epoch(spark):
     assert ids == {"u#VS#-1000"}
 
 
-def test_null_key_fails_with_clear_message(spark):
-    df = events(spark, [("u", "a", "2024-01-10 12:00:00", None)])
-    with pytest.raises(Exception, match="NULL in column product_code"):
-        sessionize(df).collect()
+def test_rows_without_key_are_split_off(spark):
+    df = events(spark, [("u", "a", "2024-01-10 12:00:00", None), ("u", "a", "2024-01-10 12:00:00", "VS")])
+    assert rows_without_session(df).count() == 1
+    assert [r.user_session_id for r in sessionize(df).collect()] == ["u#VS#1704888000"]
 
 
 def test_exact_windows_split_at_300_9_seconds(spark):
