@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionflow.functions.columns import event_date
+from sessionflow.functions.columns import epoch_micros, event_date
 from sessionflow.model import NATURAL_KEY
 from sessionflow.operators import dedupe
 from sessionflow.sources.tables import (
@@ -254,3 +254,31 @@ FROM session_events
 WHERE date BETWEEN (SELECT max(date) FROM session_events) - INTERVAL 8 DAY
                AND (SELECT max(date) FROM session_events)
 """
+
+
+def deliveries_per_session(labelled: DataFrame, id_col: str = "user_session_id") -> DataFrame:
+    """Distinct ingest days per session, most first; above 1 means several deliveries fed it.
+
+    The column keeps its established name ``num_of_source_files`` although it
+    counts ingest days, not files. NULL session ids form their own group.
+    """
+    return (
+        labelled.groupBy(id_col)
+        .agg(F.count_distinct("_ingest_date").alias("num_of_source_files"))
+        .orderBy(F.col("num_of_source_files").desc(), F.col(id_col))
+    )
+
+
+def session_rows(labelled: DataFrame, session_id: str, id_col: str = "user_session_id") -> DataFrame:
+    """All events of one session."""
+    return labelled.where(F.col(id_col) == F.lit(session_id))
+
+
+def with_epoch_micros(df: DataFrame, ts: str = "timestamp", out: str = "timestamp_long") -> DataFrame:
+    """Add the raw event time as epoch microseconds."""
+    return df.withColumn(out, epoch_micros(ts))
+
+
+def date_list(df: DataFrame) -> DataFrame:
+    """Distinct event dates of a layer table."""
+    return df.select("date").distinct()
