@@ -44,7 +44,6 @@ from sessionflow.operators.merge import rows_absent_from
 from sessionflow.operators.sessions import DEFAULT_BUCKET_SECONDS, rows_without_session, sessionize
 from sessionflow.sources import tables
 from sessionflow.sources.deliveries import read_all_deliveries, read_delivery
-from sessionflow.sources.workspace import checkpoint_root
 
 REPLACE = "replace"
 INSERT_ONLY = "insert_only"
@@ -202,10 +201,8 @@ def silver_to_gold(
             fresh, gap_seconds=gap_seconds, bucket_seconds=bucket_seconds, start_hint="_sf_hint"
         )
         out = labelled.where(~F.col("_sf_seed")).select(*cols)
-        # Gold is read (seeds) and rewritten in one job; the new rows are
-        # materialised first so the overwrite never reads files it replaces.
-        checkpoint_root(spark)
-        out = out.checkpoint(eager=True)
+        # Gold is only read before ``lo`` (the seeds) and only partitions from
+        # ``lo`` on are replaced, so one job can read and overwrite it.
         tables.overwrite_partitions(out, GOLD, warehouse)
         return
 

@@ -7,6 +7,7 @@ publishes a job's files when the whole job succeeds), so rerunning recovers.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -73,9 +74,15 @@ def _nullable(schema: T.StructType) -> T.StructType:
 def ensure_table(spark: SparkSession, spec: TableSpec, warehouse: str) -> str:
     """Create the table folder if it is missing, so that reads of an empty table work.
 
-    Existing data is never touched (``append`` of zero rows).
+    Existing data is never touched: an existing folder is left alone, and a
+    missing one gets an ``append`` of zero rows.
     """
     path = spec.path(warehouse)
+    try:
+        spark.read.schema(_nullable(spec.schema)).parquet(path)
+        return path
+    except AnalysisException:
+        pass
     spark.createDataFrame([], _nullable(spec.schema)).write.mode("append").partitionBy(
         spec.partition_by
     ).parquet(path)
