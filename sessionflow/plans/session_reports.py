@@ -20,21 +20,28 @@ from sessionflow.operators.sessions import (
     sessionize,
 )
 from sessionflow.sources.tables import USAGE_EVENTS, load
+from sessionflow.sources.workspace import materialize
 
 def _labelable():
     """Rows that can carry a session id: user, product and time all present."""
     return F.col("user_id").isNotNull() & F.col("product_code").isNotNull() & F.col("timestamp").isNotNull()
 
 
-def action_keys(usage: DataFrame) -> DataFrame:
-    """One row per distinct natural key of the user actions, NULL parts included."""
-    return filter_user_actions(usage).select(*NATURAL_KEY).distinct()
+def action_keys(usage: DataFrame, materialized: bool = False) -> DataFrame:
+    """One row per distinct natural key of the user actions, NULL parts included.
+
+    With ``materialized`` the distinct keys are written once to the checkpoint
+    folder and read back: the sessionizer reads its input twice (rows and
+    per-bucket summary), and the aggregate then runs only once.
+    """
+    keys = filter_user_actions(usage).select(*NATURAL_KEY).distinct()
+    return materialize(keys, "action-keys") if materialized else keys
 
 
 def label_actions(usage: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Distinct user-action keys that can carry a session id, labelled, with ``date``."""
     keys = action_keys(usage).where(_labelable())
-    return sessionize(keys, gap_seconds=gap_seconds).withColumn("date", F.to_date("timestamp"))
+    return sessionize(keys, gap_seconds=gap_seconds, keep_start=True).withColumn("date", F.to_date("timestamp"))
 
 
 def sessionize_actions(spark: SparkSession, data_dir: str, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
@@ -76,22 +83,17 @@ def session_size_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_usage(labelled: DataFrame) -> DataFrame:
-    """Per (date, product): active users, sessions started that day and actions."""
-    daily = labelled.groupBy("date", "product_code").agg(
-        F.count_distinct("user_id").alias("users"), F.count(F.lit(1)).alias("actions")
-    )
-    starts = (
-        summarise_sessions(labelled)
-        .groupBy(F.to_date("session_start").alias("date"), "product_code")
-        .agg(F.count(F.lit(1)).alias("sessions_started"))
-    )
-    out = daily.join(starts, ["date", "product_code"], "left")
-    return out.select(
-        "date",
-        "product_code",
-        "users",
-        F.coalesce(F.col("sessions_started"), F.lit(0)).alias("sessions_started"),
-        "actions",
+    """Per (date, product): active users, sessions started that day and actions.
+
+    One aggregate over the labelled actions: a session starts on the day of
+    its first whole second, so the rows at that second (``_sf_s`` equal to
+    ``session_start``) carry its id on the right day.
+    """
+    first_row = F.when(F.col("_sf_s") == F.col("session_start"), F.col("user_session_id"))
+    return labelled.groupBy("date", "product_code").agg(
+        F.count_distinct("user_id").alias("users"),
+        F.count_distinct(first_row).alias("sessions_started"),
+        F.count(F.lit(1)).alias("actions"),
     )
 
 
