@@ -22,7 +22,7 @@ from sessionflow.sources.tables import BATCH_FILES, USAGE_EVENTS, load
 from sessionflow.sources.workspace import new_work_dir
 
 
-def first_delivery_day(usage: DataFrame) -> "object":
+def first_delivery_day(usage: DataFrame):
     """The earliest delivery day in the table (one number computed by Spark)."""
     return usage.agg(F.min("batch_date")).first()[0]
 

@@ -1,7 +1,6 @@
 """Physical plans: pruning reaches the scan, no Python in the hot path, no cartesian joins."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from helpers import events
 from sessionflow.model import BRONZE, GOLD, SILVER

@@ -5,9 +5,8 @@ import datetime as dt
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
-from helpers import epoch, events, python_sessions
+from helpers import events, python_sessions
 from sessionflow.operators.dedupe import distinct_by_key
 from sessionflow.operators.filters import filter_user_actions
 from sessionflow.operators.sessions import exact_time_windows, rows_without_session, session_starts, sessionize
