@@ -124,11 +124,14 @@ def append(df: DataFrame, spec: TableSpec, warehouse: str) -> None:
 
     ``rebalance`` on the partition column groups rows of one partition into
     few files while letting adaptive execution split a partition that is too
-    large for one task.
+    large for one task. Rows are sorted by event time within each task, so
+    Parquet row-group statistics let later event-date filters skip row groups
+    (bronze is partitioned by arrival day, not event day).
     """
     (
         conform(df, spec)
         .hint("rebalance", spec.partition_by)
+        .sortWithinPartitions(spec.partition_by, "timestamp")
         .write.mode("append")
         .partitionBy(spec.partition_by)
         .parquet(spec.path(warehouse))
