@@ -182,12 +182,15 @@ def quarantine_invalid_rows(spark: SparkSession, data_dir: str, out_dir: str | N
 
 
 LATENESS_HORIZON_SQL = """
-SELECT *, CAST(timestamp AS DATE) AS date FROM usage_events
+SELECT user_id, event_id, timestamp, product_code, batch_date, file_name,
+       CAST(timestamp AS DATE) AS date
+FROM usage_events
 WHERE CAST(timestamp AS DATE) BETWEEN batch_date - INTERVAL 5 DAY AND batch_date
 """
 
 USER_ACTIONS_SQL = """
-SELECT * FROM usage_events WHERE event_id IN ('a', 'b', 'c')
+SELECT user_id, event_id, timestamp, product_code, batch_date, file_name
+FROM usage_events WHERE event_id IN ('a', 'b', 'c')
 """
 
 DISTINCT_ACTIONS_SQL = """
@@ -259,7 +262,8 @@ WHERE rows > 0
 """
 
 QUARANTINE_INVALID_ROWS_SQL = """
-SELECT *, CASE WHEN reason IS NULL THEN 'valid' ELSE 'quarantined' END AS status FROM (
+SELECT user_id, event_id, timestamp, product_code, batch_date, file_name,
+       CASE WHEN reason IS NULL THEN 'valid' ELSE 'quarantined' END AS status, reason FROM (
   SELECT *, CASE
     WHEN timestamp IS NULL THEN 'no_time'
     WHEN user_id IS NULL OR NOT regexp_full_match(user_id, '[0-9a-f]{64}') THEN 'bad_user'

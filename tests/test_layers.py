@@ -155,3 +155,25 @@ def test_replace_mode_after_daily_runs_equals_full_recompute(spark, sf0001, scra
         for r in tables.read_table(spark, GOLD, warehouse).collect()
     }
     assert got == expected and len(got) > 100
+
+
+@pytest.mark.parametrize("mode,extra", [("replace", 0), ("insert_only", 1)])
+def test_session_crossing_the_window_edge(spark, scratch, mode, extra):
+    """A session from 23:58 to 00:02 keeps its id when a run starts at midnight in replace mode."""
+    source, warehouse = f"{scratch}/src", f"{scratch}/wh"
+    # Made-up user u3 with two actions around midnight.
+    write_delivery(
+        events(spark, [("u3", "a", "2024-01-10 23:58:00", "PC"), ("u3", "b", "2024-01-11 00:02:00", "PC")]),
+        source,
+        "2024-01-11",
+    )
+    layers.daily_run(spark, source, warehouse, "2024-01-11", mode=mode)
+    before = {r.user_session_id for r in tables.read_table(spark, GOLD, warehouse).collect()}
+    assert before == {"u3#PC#1704931080"}
+    layers.silver_to_gold(spark, warehouse, "2024-01-11", "2024-01-16", mode=mode)
+    gold = tables.read_table(spark, GOLD, warehouse)
+    assert gold.count() == 2 + extra
+    if mode == "insert_only":
+        assert "u3#PC#1704931320" in {r.user_session_id for r in gold.collect()}
+    else:
+        assert {r.user_session_id for r in gold.collect()} == before
