@@ -83,6 +83,13 @@ def ingest(
         batch = read_all_deliveries(spark, source_dir, now)
     batch = filter_date_range(batch, win.start, win.end)
     target = filter_date_range(tables.read_table(spark, BRONZE, warehouse), win.start, win.end)
+    if win.as_of is not None and win.start is not None:
+        # A row reaches bronze no earlier than its event day (the lateness
+        # horizon rejects rows dated after their delivery, and a folder load
+        # stamps the load day), so rows dated from ``start`` on sit in
+        # arrival partitions from ``start`` on: the other partitions are
+        # never listed or read.
+        target = target.where(F.col("_ingest_date") >= F.lit(win.start))
     tables.append(rows_absent_from(batch, target, NATURAL_KEY, null_safe), BRONZE, warehouse)
 
 

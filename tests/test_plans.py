@@ -1,6 +1,7 @@
 """Physical plans: pruning reaches the scan, no Python in the hot path, no cartesian joins."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import events
 from sessionflow.model import BRONZE, GOLD, SILVER
@@ -80,3 +81,13 @@ def test_sessionize_splits_keys_by_time_bucket(spark, sf0001):
 def test_kind_filter_is_pushed_down(spark, sf0001):
     text = plan(delivery_checks.user_actions(spark, sf0001))
     assert "PushedFilters: [In(event_id, [a,b,c])]" in text
+
+
+def test_daily_bronze_target_prunes_old_arrival_days(spark, warehouse):
+    from sessionflow.model import RunWindow
+
+    win = RunWindow.for_delivery("2024-01-10")
+    target = filter_date_range(tables.read_table(spark, BRONZE, warehouse), win.start, win.end).where(
+        F.col("_ingest_date") >= F.lit(win.start)
+    )
+    assert "PartitionFilters: [isnotnull(_ingest_date" in plan(target)
