@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame operators: filters, deduplication, merges, sessions, heavy hitters."""

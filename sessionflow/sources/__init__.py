@@ -1,0 +1 @@
+"""Reading and writing: deliveries with lineage, layer tables, scratch space, generated batches."""
