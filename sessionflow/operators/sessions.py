@@ -5,23 +5,25 @@ consecutive gaps are at most ``gap`` time units. The gap is measured from the
 previous action, not from the session start, and a session has no maximum
 length.
 
-The obvious plan, one window partitioned by ``(user_id, product_code)``, puts
-every action of one account into one task; a single automated client can hold
-a large share of all rows. :func:`session_starts` therefore splits each key's
-timeline into fixed time buckets:
-
-1. Inside each ``(key, bucket)`` a window marks local session starts (``lag``
-   plus a running maximum). Buckets hash-partition, so a busy key spreads over
-   as many tasks as it has buckets.
-2. Each bucket is summarised in one row (first and last time, first and last
-   local start, number of local starts). A window over these summaries per key
-   - a few hundred rows per key and month with hour buckets, independent of
-   data volume - decides whether a bucket continues the previous one's last
-   session and, if so, which start it inherits.
-3. The summaries join back on ``(key, bucket)``; the rows are already
-   partitioned that way, so only the small summary side is shuffled.
-
-The result is identical to the single-window plan for any bucket size.
+The obvious plan, one window partitioned by ``(user_id, product_code)``, sorts
+every action of one account in one task; a single automated client can hold a
+large share of all rows. :func:`session_starts` avoids any window over the
+actions themselves:
+
+1. Time is cut into slots of width ``gap``. Two actions in one slot are at
+   most ``gap`` apart, so a slot never contains a session boundary except
+   before its first action: every action of a slot belongs to the same
+   session.
+2. A partially aggregated group-by reduces the actions to one row per
+   ``(key, slot)`` with the slot's first and last time. A slot starts a new
+   session when its first time is more than ``gap`` after the previous
+   non-empty slot's last time; a running maximum over the slots of a key
+   carries the start forward. That window sees one row per non-empty slot,
+   bounded by the key's time span divided by the gap, not by its row count.
+3. The slot starts join back on ``(key, slot)``, which spreads a busy key over
+   as many tasks as it has slots.
+
+The result is identical to the single-window definition.
 """
 
 from __future__ import annotations
@@ -34,19 +36,14 @@ from pyspark.sql import functions as F
 from sessionflow.functions.columns import epoch_micros, epoch_seconds, session_id
 from sessionflow.model import SESSION_GAP_SECONDS, SESSION_KEYS
 
-# One hour of whole seconds: a busy key splits into 24 tasks a day.
+# Bucket width of the gap histogram's per-key pass (one hour of seconds).
 DEFAULT_BUCKET_SECONDS = 3600
 
-_B = "_sf_bucket"
-_PREV = "_sf_prev"
+_SLOT = "_sf_slot"
+_LO = "_sf_lo"
+_HI = "_sf_hi"
+_HINT = "_sf_slot_hint"
 _MARK = "_sf_mark"
-_LOCAL = "_sf_local"
-_FIRST_T = "_sf_first_t"
-_LAST_T = "_sf_last_t"
-_FIRST_S = "_sf_first_start"
-_LAST_S = "_sf_last_start"
-_N_S = "_sf_n_starts"
-_HEAD = "_sf_head"
 
 
 def session_starts(
@@ -54,70 +51,46 @@ def session_starts(
     time_col: str,
     keys: Sequence[str] = SESSION_KEYS,
     gap: int = SESSION_GAP_SECONDS,
-    bucket: int = DEFAULT_BUCKET_SECONDS,
     start_hint: str | None = None,
     out: str = "session_start",
 ) -> DataFrame:
     """Add ``out``: the session start of each row, in the unit of ``time_col``.
 
     ``time_col`` is a ``long`` (whole seconds, microseconds, ...) and ``gap``
-    and ``bucket`` use the same unit. Two consecutive actions belong to one
-    session when their difference is at most ``gap``. Rows with the same time
-    share a session. A row with a NULL key column or time has no session and
-    is not returned: callers split such rows off first (see
+    uses the same unit. Two consecutive actions belong to one session when
+    their difference is at most ``gap``. Rows with the same time share a
+    session. A row with a NULL key column or time has no session and is not
+    returned: callers split such rows off first (see
     :func:`rows_without_session`) or reject them.
 
     ``start_hint`` optionally names a column that, on a row that starts a
     session, replaces the row's own time as the session start. Incremental
     relabelling uses it to continue a session that began before the rows in
-    hand. A hint must not be later than its row's time.
+    hand; such rows must be the earliest of their key, and a hint must not be
+    later than its row's time.
     """
     keys = list(keys)
     t = F.col(time_col)
-    hint = F.col(start_hint) if start_hint else F.lit(None).cast("long")
-    part = keys + [_B]
-
+    width = max(int(gap), 1)
     present = None
     for c in keys + [time_col]:
         present = F.col(c).isNotNull() if present is None else present & F.col(c).isNotNull()
-    # Same predicate on both uses of the rows, so they share one plan below the window.
-    rows = df.where(present).withColumn(_B, F.floor(t / F.lit(bucket)))
-    w = Window.partitionBy(*part).orderBy(t)
-    rows = rows.withColumn(_PREV, F.lag(t).over(w))
-    rows = rows.withColumn(
-        _MARK,
-        F.when(F.col(_PREV).isNull() | (t - F.col(_PREV) > F.lit(gap)), F.coalesce(hint, t)),
-    )
-    rows = rows.withColumn(
-        _LOCAL, F.max(_MARK).over(w.rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    )
+    rows = df.where(present).withColumn(_SLOT, F.floor(t / F.lit(width)))
 
-    summary = rows.groupBy(*part).agg(
-        F.min(t).alias(_FIRST_T),
-        F.max(t).alias(_LAST_T),
-        F.min(_MARK).alias(_FIRST_S),
-        F.max(_MARK).alias(_LAST_S),
-        F.count(_MARK).alias(_N_S),
-    )
-    wk = Window.partitionBy(*keys).orderBy(_B)
-    prev_last = F.lag(_LAST_T).over(wk)
-    summary = summary.withColumn("_sf_prev_last", prev_last)
-    connects = F.col("_sf_prev_last").isNotNull() & (
-        F.col(_FIRST_T) - F.col("_sf_prev_last") <= F.lit(gap)
+    hint = F.min(F.col(start_hint)) if start_hint else F.lit(None).cast("long")
+    slots = rows.groupBy(*keys, _SLOT).agg(F.min(t).alias(_LO), F.max(t).alias(_HI), hint.alias(_HINT))
+    w = Window.partitionBy(*keys).orderBy(_SLOT)
+    prev_hi = F.lag(_HI).over(w)
+    slots = slots.withColumn(
+        _MARK,
+        F.when(prev_hi.isNull() | (F.col(_LO) - prev_hi > F.lit(gap)), F.coalesce(F.col(_HINT), F.col(_LO))),
     )
-    # The start that is in force at the end of a bucket, when the bucket fixes it.
-    definite = F.when(F.col(_N_S) > 1, F.col(_LAST_S)).when(~connects, F.col(_FIRST_S))
-    summary = summary.withColumn("_sf_connects", connects).withColumn("_sf_def", definite)
-    inherited = F.last("_sf_def", ignorenulls=True).over(wk.rowsBetween(Window.unboundedPreceding, -1))
-    summary = summary.select(
-        *part,
-        F.col(_FIRST_S),
-        F.when(F.col("_sf_connects"), inherited).otherwise(F.col(_FIRST_S)).alias(_HEAD),
+    slots = slots.select(
+        *keys,
+        _SLOT,
+        F.max(_MARK).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias(out),
     )
-
-    labelled = rows.join(summary, on=part, how="inner")
-    start = F.when(F.col(_LOCAL) == F.col(_FIRST_S), F.col(_HEAD)).otherwise(F.col(_LOCAL))
-    return labelled.withColumn(out, start).drop(_B, _PREV, _MARK, _LOCAL, _FIRST_S, _HEAD)
+    return rows.join(slots, on=keys + [_SLOT], how="inner").drop(_SLOT)
 
 
 def rows_without_session(df: DataFrame, keys: Sequence[str] = SESSION_KEYS, ts: str = "timestamp") -> DataFrame:
@@ -133,7 +106,6 @@ def sessionize(
     keys: Sequence[str] = SESSION_KEYS,
     ts: str = "timestamp",
     gap_seconds: int = SESSION_GAP_SECONDS,
-    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
     start_hint: str | None = None,
     id_col: str = "user_session_id",
     keep_start: bool = False,
@@ -151,7 +123,6 @@ def sessionize(
         s,
         keys=keys,
         gap=gap_seconds,
-        bucket=bucket_seconds,
         start_hint=start_hint,
         out="session_start",
     )
@@ -168,7 +139,6 @@ def exact_time_windows(
     keys: Sequence[str] = SESSION_KEYS,
     ts: str = "timestamp",
     gap_seconds: int = SESSION_GAP_SECONDS,
-    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
 ) -> DataFrame:
     """Gap windows on exact (microsecond) times, one row per window.
 
@@ -183,7 +153,6 @@ def exact_time_windows(
         us,
         keys=keys,
         gap=micros_gap,
-        bucket=bucket_seconds * 1_000_000,
         out="_sf_start_us",
     )
     return labelled.groupBy(*keys, "_sf_start_us").agg(
@@ -228,6 +197,7 @@ def consecutive_gaps(
     """
     keys = list(keys)
     s = "_sf_s"
+    _B = "_sf_bucket"
     base = df.select(*keys, epoch_seconds(ts).alias(s)).withColumn(
         _B, F.floor(F.col(s) / F.lit(bucket_seconds))
     )

@@ -41,7 +41,7 @@ from sessionflow.model import (
 from sessionflow.operators.dedupe import distinct_by_key
 from sessionflow.operators.filters import filter_arrival_day, filter_date_range, filter_user_actions
 from sessionflow.operators.merge import rows_absent_from
-from sessionflow.operators.sessions import DEFAULT_BUCKET_SECONDS, rows_without_session, sessionize
+from sessionflow.operators.sessions import rows_without_session, sessionize
 from sessionflow.sources import tables
 from sessionflow.sources.deliveries import read_all_deliveries, read_delivery
 
@@ -164,7 +164,6 @@ def silver_to_gold(
     end=None,
     mode: str = REPLACE,
     gap_seconds: int = SESSION_GAP_SECONDS,
-    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
     null_keys: str = "fail",
     null_safe: bool = True,
 ) -> None:
@@ -205,7 +204,7 @@ def silver_to_gold(
         else:
             fresh = fresh.withColumn("_sf_seed", F.lit(False))
         labelled = sessionize(
-            fresh, gap_seconds=gap_seconds, bucket_seconds=bucket_seconds, start_hint="_sf_hint"
+            fresh, gap_seconds=gap_seconds, start_hint="_sf_hint"
         )
         out = labelled.where(~F.col("_sf_seed")).select(*cols)
         # Gold is only read before ``lo`` (the seeds) and only partitions from
@@ -220,7 +219,7 @@ def silver_to_gold(
     # The affected days are at most the days of the window: a bounded broadcast.
     old = filter_date_range(gold, lo, hi, ts=None).join(F.broadcast(dates), "date", "left_semi")
     combined = _split_null_keys(window.unionByName(old.drop("user_session_id")).distinct(), null_keys)
-    labelled = sessionize(combined, gap_seconds=gap_seconds, bucket_seconds=bucket_seconds).select(*cols)
+    labelled = sessionize(combined, gap_seconds=gap_seconds).select(*cols)
     target = filter_date_range(gold, lo, hi, ts=None)
     new = rows_absent_from(labelled, target, list(NATURAL_KEY) + ["user_session_id"], null_safe)
     tables.append(new, GOLD, warehouse)

@@ -32,7 +32,7 @@ def action_keys(usage: DataFrame, materialized: bool = False) -> DataFrame:
 
     With ``materialized`` the distinct keys are written once to the checkpoint
     folder and read back: the sessionizer reads its input twice (rows and
-    per-bucket summary), and the aggregate then runs only once.
+    per-slot summary), and the aggregate then runs only once.
     """
     keys = filter_user_actions(usage).select(*NATURAL_KEY).distinct()
     return materialize(keys, "action-keys") if materialized else keys

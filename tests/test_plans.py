@@ -73,9 +73,9 @@ def test_no_python_and_no_cartesian_product(spark, sf0001, query):
         assert bad not in text
 
 
-def test_sessionize_splits_keys_by_time_bucket(spark, sf0001):
+def test_sessionize_splits_keys_by_time_slot(spark, sf0001):
     text = plan(session_reports.sessionize_actions(spark, sf0001))
-    assert "hashpartitioning(user_id" in text and "_sf_bucket" in text
+    assert "hashpartitioning(user_id" in text and "_sf_slot" in text
 
 
 def test_kind_filter_is_pushed_down(spark, sf0001):

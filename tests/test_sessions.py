@@ -27,12 +27,11 @@ CASE_A = [
 ]
 
 
-@pytest.mark.parametrize("bucket", [60, 3600, 86400])
-def test_boundary_cases(spark, bucket):
+def test_boundary_cases(spark):
     df = filter_user_actions(events(spark, [r[:4] for r in CASE_A]))
     got = {
         (r.user_id, r.event_id, r.timestamp, r.product_code): r.user_session_id
-        for r in sessionize(df, bucket_seconds=bucket).collect()
+        for r in sessionize(df).collect()
     }
     expected = {
         (u, k, dt.datetime.fromisoformat(t), p): sid for u, k, t, p, sid in CASE_A if sid is not None
@@ -48,7 +47,7 @@ def test_before_1970_starts_keep_their_epoch(spark):
         spark,
         [("u", "a", base - dt.timedelta(seconds=1000), "VS"), ("u", "b", base - dt.timedelta(seconds=900), "VS")],
     )
-    ids = {r.user_session_id for r in sessionize(df, bucket_seconds=300).collect()}
+    ids = {r.user_session_id for r in sessionize(df).collect()}
     assert ids == {"u#VS#-1000"}
 
 
@@ -67,7 +66,7 @@ def test_exact_windows_split_at_300_9_seconds(spark):
             ("u", "c", "2024-01-10 12:10:00.900", "VS"),
         ],
     )
-    rows = sorted(exact_time_windows(df, bucket_seconds=120).collect(), key=lambda r: r.window_start)
+    rows = sorted(exact_time_windows(df).collect(), key=lambda r: r.window_start)
     assert [r.actions for r in rows] == [2, 1]
     assert rows[0].window_end == dt.datetime(2024, 1, 10, 12, 10)
 
@@ -75,7 +74,7 @@ def test_exact_windows_split_at_300_9_seconds(spark):
 def test_start_hint_continues_an_earlier_session(spark):
     rows = [("u", "p", 1000, 400), ("u", "p", 1200, None), ("u", "p", 1600, None)]
     df = spark.createDataFrame(rows, "user_id string, product_code string, t long, hint long")
-    got = sorted((r.t, r.session_start) for r in session_starts(df, "t", gap=300, bucket=100, start_hint="hint").collect())
+    got = sorted((r.t, r.session_start) for r in session_starts(df, "t", gap=300, start_hint="hint").collect())
     assert got == [(1000, 400), (1200, 400), (1600, 1600)]
 
 
@@ -87,12 +86,12 @@ rows_strategy = st.lists(
 
 
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(rows=rows_strategy, bucket=st.sampled_from([50, 299, 300, 301, 1000, 100000]))
-def test_bucketed_labelling_equals_single_pass_model(spark, rows, bucket):
+@given(rows=rows_strategy, gap=st.sampled_from([0, 1, 7, 299, 300, 301, 1000, 21600]))
+def test_slot_labelling_equals_single_pass_model(spark, rows, gap):
     rows = list(dict.fromkeys(rows))
     df = spark.createDataFrame(rows, "user_id string, product_code string, t long")
-    got = {(r.user_id, r.product_code, r.t): r.start for r in session_starts(df, "t", bucket=bucket, out="start").collect()}
-    assert got == python_sessions(rows)
+    got = {(r.user_id, r.product_code, r.t): r.start for r in session_starts(df, "t", gap=gap, out="start").collect()}
+    assert got == python_sessions(rows, gap)
 
 
 def test_dense_stand_in_figures(spark, sf001):
