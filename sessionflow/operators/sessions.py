@@ -53,15 +53,17 @@ def session_starts(
     gap: int = SESSION_GAP_SECONDS,
     start_hint: str | None = None,
     out: str = "session_start",
+    keep_unlabelled: bool = False,
 ) -> DataFrame:
     """Add ``out``: the session start of each row, in the unit of ``time_col``.
 
     ``time_col`` is a ``long`` (whole seconds, microseconds, ...) and ``gap``
     uses the same unit. Two consecutive actions belong to one session when
     their difference is at most ``gap``. Rows with the same time share a
-    session. A row with a NULL key column or time has no session and is not
-    returned: callers split such rows off first (see
-    :func:`rows_without_session`) or reject them.
+    session. A row with a NULL key column or time has no session: it is not
+    returned, or returned with a NULL ``out`` when ``keep_unlabelled`` is set
+    (callers may also split such rows off first with
+    :func:`rows_without_session`).
 
     ``start_hint`` optionally names a column that, on a row that starts a
     session, replaces the row's own time as the session start. Incremental
@@ -75,10 +77,12 @@ def session_starts(
     present = None
     for c in keys + [time_col]:
         present = F.col(c).isNotNull() if present is None else present & F.col(c).isNotNull()
-    rows = df.where(present).withColumn(_SLOT, F.floor(t / F.lit(width)))
+    rows = df.withColumn(_SLOT, F.floor(t / F.lit(width)))
+    if not keep_unlabelled:
+        rows = rows.where(present)
 
     hint = F.min(F.col(start_hint)) if start_hint else F.lit(None).cast("long")
-    slots = rows.groupBy(*keys, _SLOT).agg(F.min(t).alias(_LO), F.max(t).alias(_HI), hint.alias(_HINT))
+    slots = rows.where(present).groupBy(*keys, _SLOT).agg(F.min(t).alias(_LO), F.max(t).alias(_HI), hint.alias(_HINT))
     w = Window.partitionBy(*keys).orderBy(_SLOT)
     prev_hi = F.lag(_HI).over(w)
     slots = slots.withColumn(
@@ -90,7 +94,8 @@ def session_starts(
         _SLOT,
         F.max(_MARK).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias(out),
     )
-    return rows.join(slots, on=keys + [_SLOT], how="inner").drop(_SLOT)
+    how = "left" if keep_unlabelled else "inner"
+    return rows.join(slots, on=keys + [_SLOT], how=how).drop(_SLOT)
 
 
 def rows_without_session(df: DataFrame, keys: Sequence[str] = SESSION_KEYS, ts: str = "timestamp") -> DataFrame:
@@ -109,13 +114,16 @@ def sessionize(
     start_hint: str | None = None,
     id_col: str = "user_session_id",
     keep_start: bool = False,
+    keep_unlabelled: bool = False,
 ) -> DataFrame:
     """Label each row with ``user_session_id = user#product#start`` on whole seconds.
 
     Times are cut to whole seconds before subtracting, so 12:05:00.0 to
     12:10:00.9 is a gap of 300 and continues the session, while 301 starts a
-    new one. Sessions cross midnight freely. Every input row is kept; the
-    caller removes duplicate keys beforehand if it wants one row per event.
+    new one. Sessions cross midnight freely. Every input row with a user,
+    product and time is kept (with ``keep_unlabelled`` also the others, with a
+    NULL id); the caller removes duplicate keys beforehand if it wants one row
+    per event.
     """
     s = "_sf_s"
     labelled = session_starts(
@@ -125,6 +133,7 @@ def sessionize(
         gap=gap_seconds,
         start_hint=start_hint,
         out="session_start",
+        keep_unlabelled=keep_unlabelled,
     )
     k_user, k_product = list(keys)[:2] if len(keys) >= 2 else (keys[0], keys[0])
     labelled = labelled.withColumn(id_col, session_id(k_user, k_product, "session_start"))

@@ -45,17 +45,10 @@ def label_actions(usage: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> D
 
 
 def sessionize_actions(spark: SparkSession, data_dir: str, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Every distinct user-action key with its session id; NULL id when a part is NULL.
-
-    The rows that can be labelled and those that cannot come from one shared
-    shuffle of the distinct keys.
-    """
+    """Every distinct user-action key with its session id; NULL id when a part is NULL."""
     keys = action_keys(load(spark, data_dir, USAGE_EVENTS))
-    labelled = sessionize(keys.where(_labelable()), gap_seconds=gap_seconds)
-    unlabelled = keys.where(~_labelable()).withColumn("user_session_id", F.lit(None).cast("string"))
-    return labelled.unionByName(unlabelled).withColumn("date", F.to_date("timestamp")).select(
-        *NATURAL_KEY, "date", "user_session_id"
-    )
+    labelled = sessionize(keys, gap_seconds=gap_seconds, keep_unlabelled=True)
+    return labelled.withColumn("date", F.to_date("timestamp")).select(*NATURAL_KEY, "date", "user_session_id")
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
