@@ -89,9 +89,15 @@ def ensure_table(spark: SparkSession, spec: TableSpec, warehouse: str) -> str:
     return path
 
 
-def register_tables(spark: SparkSession, warehouse: str, database: str = "events_db") -> None:
-    """Expose the layer tables in the session catalog as ``<database>.events_<layer>``."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+def register_tables(
+    spark: SparkSession, warehouse: str, database: str = "events_db", location: str | None = None
+) -> None:
+    """Expose the layer tables in the session catalog as ``<database>.events_<layer>``.
+
+    The database is created if missing, at ``location`` when one is given.
+    """
+    where = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{where}")
     for spec in LAYERS.values():
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spec.schema.fields)
         spark.sql(
