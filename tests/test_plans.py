@@ -91,3 +91,13 @@ def test_daily_bronze_target_prunes_old_arrival_days(spark, warehouse):
         F.col("_ingest_date") >= F.lit(win.start)
     )
     assert "PartitionFilters: [isnotnull(_ingest_date" in plan(target)
+
+
+def test_null_safe_anti_join_is_an_equi_join(spark, warehouse):
+    from sessionflow.operators.merge import rows_absent_from
+
+    out = rows_absent_from(tables.read_table(spark, BRONZE, warehouse), tables.read_table(spark, SILVER, warehouse))
+    text = plan(out)
+    assert "LeftAnti" in text
+    for bad in ("BroadcastNestedLoopJoin", "CartesianProduct"):
+        assert bad not in text
