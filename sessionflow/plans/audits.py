@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionflow.functions.columns import epoch_micros, event_date
-from sessionflow.model import NATURAL_KEY
+from sessionflow.model import BRONZE, GOLD, NATURAL_KEY, SILVER
 from sessionflow.operators import dedupe
 from sessionflow.sources.tables import (
     BATCH_FILES,
     SESSION_EVENTS,
     USAGE_EVENTS,
     load,
+    read_table,
 )
 
 
@@ -282,3 +283,46 @@ def with_epoch_micros(df: DataFrame, ts: str = "timestamp", out: str = "timestam
 def date_list(df: DataFrame) -> DataFrame:
     """Distinct event dates of a layer table."""
     return df.select("date").distinct()
+
+
+def _fold(parts: list[DataFrame], cols: list[str]) -> DataFrame:
+    """Stack one-row aggregates that each fill some of ``cols`` and fold them into one row."""
+    stacked = None
+    for p in parts:
+        filled = p.select(*[(F.col(c) if c in p.columns else F.lit(None)).cast("long").alias(c) for c in cols])
+        stacked = filled if stacked is None else stacked.unionByName(filled)
+    return stacked.agg(*[F.max(c).alias(c) for c in cols])
+
+
+def layer_audit(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Per layer table: rows, columns, distinct rows, distinct keys, sessions and keys with several ids.
+
+    The checks an operator runs after the daily jobs: a rerun must not add
+    rows (rows against distinct keys), silver must hold no exact duplicates,
+    and gold should store each event under one session id. Sessions and
+    several-id keys are filled for gold only.
+    """
+    cols = ["rows", "distinct_rows", "distinct_keys", "sessions", "keys_with_several_ids"]
+    out = None
+    for spec in (BRONZE, SILVER, GOLD):
+        t = read_table(spark, spec, warehouse)
+        whole = t.groupBy(*t.columns).agg(F.count(F.lit(1)).alias("_sf_n")).agg(
+            F.sum("_sf_n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
+        )
+        parts = [whole]
+        if spec is GOLD:
+            parts.append(key_count(t).select("distinct_keys", "keys_with_several_ids"))
+            parts.append(session_count(t).select("sessions"))
+        else:
+            parts.append(t.select(*NATURAL_KEY).distinct().agg(F.count(F.lit(1)).alias("distinct_keys")))
+        row = _fold(parts, cols).select(
+            F.lit(spec.name).alias("layer"),
+            F.coalesce(F.col("rows"), F.lit(0)).alias("rows"),
+            F.lit(len(t.columns)).cast("int").alias("columns"),
+            F.coalesce(F.col("distinct_rows"), F.lit(0)).alias("distinct_rows"),
+            F.coalesce(F.col("distinct_keys"), F.lit(0)).alias("distinct_keys"),
+            "sessions",
+            "keys_with_several_ids",
+        )
+        out = row if out is None else out.unionByName(row)
+    return out
