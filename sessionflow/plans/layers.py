@@ -76,7 +76,6 @@ def ingest(
     Copies inside one run all stay; a rerun adds nothing.
     """
     win = _window(start, end, as_of, lateness_days)
-    tables.ensure_table(spark, BRONZE, warehouse)
     if win.as_of is not None:
         batch = read_delivery(spark, source_dir, win.as_of, now)
     else:
@@ -111,7 +110,6 @@ def bronze_to_silver(
     whose silver run was skipped.
     """
     win = _window(start, end, as_of, lateness_days)
-    tables.ensure_table(spark, SILVER, warehouse)
     bronze = tables.read_table(spark, BRONZE, warehouse)
     bronze = filter_date_range(filter_arrival_day(bronze, win.as_of), win.start, win.end)
     actions = distinct_by_key(filter_user_actions(bronze, kinds))
@@ -184,7 +182,6 @@ def silver_to_gold(
     lo, hi = parse_date(start), parse_date(end)
     if lo is not None and hi is not None and lo > hi:
         raise ValueError(f"start date {lo} is after end date {hi}")
-    tables.ensure_table(spark, GOLD, warehouse)
     silver = tables.read_table(spark, SILVER, warehouse)
     gold = tables.read_table(spark, GOLD, warehouse)
     cols = [f.name for f in GOLD.schema.fields]

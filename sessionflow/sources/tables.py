@@ -99,6 +99,7 @@ def register_tables(
     where = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{where}")
     for spec in LAYERS.values():
+        ensure_table(spark, spec, warehouse)
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spec.schema.fields)
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {database}.events_{spec.name} ({cols}) USING parquet "
@@ -108,8 +109,18 @@ def register_tables(
 
 
 def read_table(spark: SparkSession, spec: TableSpec, warehouse: str) -> DataFrame:
-    """Read a layer table with its schema; filters on the partition column prune folders."""
-    return spark.read.schema(_nullable(spec.schema)).parquet(spec.path(warehouse))
+    """Read a layer table with its schema; filters on the partition column prune folders.
+
+    A table that has never been written reads as empty; its first append or
+    overwrite creates the folder.
+    """
+    schema = _nullable(spec.schema)
+    try:
+        return spark.read.schema(schema).parquet(spec.path(warehouse))
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def conform(df: DataFrame, spec: TableSpec) -> DataFrame:

@@ -103,3 +103,21 @@ def test_audit_helpers(spark):
     assert audits.rows_on_dates(labelled, days).count() == 3
     assert audits.rows_on_dates(labelled, [dt.date(2024, 1, 9)]).count() == 0
     assert "user_session_id" not in audits.rows_on_dates(labelled, [dt.date(2024, 1, 10)]).columns
+
+
+def test_ensure_table_creates_once_and_keeps_data(spark, scratch):
+    from sessionflow.model import SILVER
+    from sessionflow.sources import tables
+
+    warehouse = f"{scratch}/wh"
+    assert tables.read_table(spark, SILVER, warehouse).count() == 0
+    tables.ensure_table(spark, SILVER, warehouse)
+    assert tables.read_table(spark, SILVER, warehouse).count() == 0
+    row = spark.createDataFrame(
+        [("u", "a", T0, "VS", T0.date(), "file:/x/batch_2024-01-10/p.parquet", T0, T0.date())],
+        "user_id string, event_id string, timestamp timestamp_ntz, product_code string, date date, "
+        "_source_file string, _ingest_ts timestamp, _ingest_date date",
+    )
+    tables.append(row, SILVER, warehouse)
+    tables.ensure_table(spark, SILVER, warehouse)
+    assert tables.read_table(spark, SILVER, warehouse).count() == 1
