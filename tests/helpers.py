@@ -20,7 +20,7 @@ def epoch(text: str) -> int:
 
 
 def python_sessions(rows, gap=300):
-    """Reference model: {(user, product, seconds): start} with one pass per key."""
+    """Plain one-pass model: {(user, product, seconds): start} per key in time order."""
     by_key = {}
     for u, p, s in rows:
         by_key.setdefault((u, p), []).append(s)
