@@ -17,7 +17,7 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.session.timeZone", os.environ.get("SESSIONFLOW_TEST_TZ", "UTC"))
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
