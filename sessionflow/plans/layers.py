@@ -155,6 +155,43 @@ def _seeds(gold: DataFrame, lo: _dt.date, gap_seconds: int) -> DataFrame:
     )
 
 
+def first_uncrossed_day(silver: DataFrame, from_day: _dt.date, gap_seconds: int) -> _dt.date:
+    """The first day ``D >= from_day`` whose following midnight no session crosses.
+
+    A session crosses the midnight after ``D`` when a (user, product) has its
+    last action before it and its first action after it at most ``gap_seconds``
+    apart. Only actions within one gap of a midnight are read; the crossed
+    days form a calendar-sized list.
+    """
+    s = epoch_seconds("timestamp")
+    sod = F.pmod(s, F.lit(86400))
+    near = silver.where(F.col("date") >= F.lit(from_day)).select(*SESSION_KEYS, "date", s.alias("_sf_s"), sod.alias("_sf_sod"))
+    near = near.where(
+        F.col("user_id").isNotNull() & F.col("product_code").isNotNull() & F.col("_sf_s").isNotNull()
+    )
+    before = (
+        near.where(F.col("_sf_sod") >= F.lit(86400 - gap_seconds))
+        .groupBy(*SESSION_KEYS, F.col("date").alias("_sf_day"))
+        .agg(F.max("_sf_s").alias("_sf_last"))
+    )
+    after = (
+        near.where(F.col("_sf_sod") < F.lit(gap_seconds))
+        .groupBy(*SESSION_KEYS, F.date_sub("date", 1).alias("_sf_day"))
+        .agg(F.min("_sf_s").alias("_sf_first"))
+    )
+    crossed = (
+        before.join(after, [*SESSION_KEYS, "_sf_day"])
+        .where(F.col("_sf_first") - F.col("_sf_last") <= F.lit(gap_seconds))
+        .select("_sf_day")
+        .distinct()
+    )
+    days = {r[0] for r in crossed.collect()}
+    day = from_day
+    while day in days:
+        day += _dt.timedelta(days=1)
+    return day
+
+
 def silver_to_gold(
     spark: SparkSession,
     warehouse: str,
@@ -167,10 +204,14 @@ def silver_to_gold(
 ) -> None:
     """Label silver actions with session ids and write them to gold.
 
-    ``replace`` (default): recompute every day from ``start`` to the newest
-    silver day and overwrite those ``date`` partitions; gold then equals a
-    full sessionization of silver, provided gold was up to date before
-    ``start``. Without ``start`` all of gold is recomputed.
+    ``replace`` (default): recompute the days from ``start`` and overwrite
+    those ``date`` partitions; gold then equals a full sessionization of
+    silver, provided gold was up to date before ``start`` and no silver rows
+    were added after ``end``. The recomputation stops at the first midnight
+    at or after ``end`` that no session crosses, since labels after it do not
+    depend on earlier rows; a backfill of old days therefore rewrites only
+    them and the sessions running on from them. Without ``end`` it runs to
+    the newest day, without ``start`` all of gold is recomputed.
 
     ``insert_only``: relabel the days ``start .. end`` from silver plus the
     gold rows already on those days, and append labelled rows whose key and id
@@ -188,6 +229,9 @@ def silver_to_gold(
 
     if mode == REPLACE:
         fresh = silver if lo is None else silver.where(F.col("date") >= F.lit(lo))
+        if lo is not None and hi is not None:
+            cut = first_uncrossed_day(silver, hi, gap_seconds)
+            fresh = fresh.where(F.col("date") <= F.lit(cut))
         fresh = _split_null_keys(fresh, null_keys).withColumn("_sf_hint", F.lit(None).cast("long"))
         if lo is not None:
             seeds = _seeds(gold, lo, gap_seconds)

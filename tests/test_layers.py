@@ -177,3 +177,43 @@ def test_session_crossing_the_window_edge(spark, scratch, mode, extra):
         assert "u3#PC#1704931320" in {r.user_session_id for r in gold.collect()}
     else:
         assert {r.user_session_id for r in gold.collect()} == before
+
+
+def test_backfill_of_old_days_equals_full_recompute(spark, scratch):
+    """New silver rows on old days, relabelled with a bounded window, give the full labelling."""
+    from sessionflow.operators.sessions import sessionize
+    from sessionflow.sources.synthetic import delivery_events
+
+    warehouse = f"{scratch}/wh"
+    days = [dt.date(2024, 3, 1) + dt.timedelta(days=i) for i in range(8)]
+    # Generated actions, plus made-up ones that keep sessions running across midnights.
+    base = None
+    for d in days:
+        part = delivery_events(spark, d, seed=5, users=3, min_rows=20, max_rows=40)
+        base = part if base is None else base.unionByName(part)
+    bridge = events(
+        spark,
+        [("u9", "a", f"2024-03-0{i} 23:58:00", "VS") for i in range(2, 7)]
+        + [("u9", "b", f"2024-03-0{i} 00:01:00", "VS") for i in range(3, 8)],
+    )
+    rows = base.unionByName(bridge).where(F.col("event_id").isin("a", "b", "c")).distinct()
+    lineage = {
+        "_source_file": F.lit("file:/made/up/batch.parquet"),
+        "_ingest_ts": F.lit(dt.datetime(2024, 3, 9)),
+        "_ingest_date": F.lit(dt.date(2024, 3, 9)),
+    }
+    rows = rows.withColumn("date", F.to_date("timestamp")).withColumns(lineage)
+    rows = rows.where(F.col("date").between(dt.date(2024, 3, 1), dt.date(2024, 3, 8)))
+    late = rows.where(F.hash("user_id", "timestamp", "event_id") % 4 == 0)
+    tables.append(rows.subtract(late), SILVER, warehouse)
+    layers.silver_to_gold(spark, warehouse)
+    tables.append(late.where(F.col("date").between(dt.date(2024, 3, 3), dt.date(2024, 3, 4))), SILVER, warehouse)
+    layers.silver_to_gold(spark, warehouse, "2024-03-03", "2024-03-04")
+    tables.append(late.where(F.col("date") != dt.date(2024, 3, 3)).where(F.col("date") != dt.date(2024, 3, 4)), SILVER, warehouse)
+    layers.silver_to_gold(spark, warehouse, "2024-03-01", "2024-03-08")
+    silver = tables.read_table(spark, SILVER, warehouse)
+    key = ("user_id", "event_id", "timestamp", "product_code")
+    expected = {tuple(r[k] for k in key): r.user_session_id for r in sessionize(silver).collect()}
+    got = {tuple(r[k] for k in key): r.user_session_id for r in tables.read_table(spark, GOLD, warehouse).collect()}
+    assert got == expected and len(got) > 100
+    assert layers.first_uncrossed_day(silver, dt.date(2024, 3, 3), 300) == dt.date(2024, 3, 7)
