@@ -229,7 +229,9 @@ def silver_to_gold(
 
     if mode == REPLACE:
         fresh = silver if lo is None else silver.where(F.col("date") >= F.lit(lo))
-        if lo is not None and hi is not None:
+        # Partition pruning leaves no files to read when nothing lies after
+        # ``end`` (the usual daily run), so this probe is cheap.
+        if lo is not None and hi is not None and silver.where(F.col("date") > F.lit(hi)).limit(1).collect():
             cut = first_uncrossed_day(silver, hi, gap_seconds)
             fresh = fresh.where(F.col("date") <= F.lit(cut))
         fresh = _split_null_keys(fresh, null_keys).withColumn("_sf_hint", F.lit(None).cast("long"))
