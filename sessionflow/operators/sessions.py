@@ -206,17 +206,17 @@ def consecutive_gaps(
     """
     keys = list(keys)
     s = "_sf_s"
-    _B = "_sf_bucket"
+    bucket = "_sf_bucket"
     base = df.select(*keys, epoch_seconds(ts).alias(s)).withColumn(
-        _B, F.floor(F.col(s) / F.lit(bucket_seconds))
+        bucket, F.floor(F.col(s) / F.lit(bucket_seconds))
     )
-    w = Window.partitionBy(*keys, _B).orderBy(s)
+    w = Window.partitionBy(*keys, bucket).orderBy(s)
     inner = (
         base.withColumn("gap_seconds", F.col(s) - F.lag(s).over(w))
         .where(F.col("gap_seconds").isNotNull())
         .select("gap_seconds")
     )
-    edges = base.groupBy(*keys, _B).agg(F.min(s).alias("_lo"), F.max(s).alias("_hi"))
+    edges = base.groupBy(*keys, bucket).agg(F.min(s).alias("_lo"), F.max(s).alias("_hi"))
     wk = Window.partitionBy(*keys).orderBy(_B)
     across = (
         edges.withColumn("gap_seconds", F.col("_lo") - F.lag("_hi").over(wk))
