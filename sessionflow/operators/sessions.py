@@ -217,7 +217,7 @@ def consecutive_gaps(
         .select("gap_seconds")
     )
     edges = base.groupBy(*keys, bucket).agg(F.min(s).alias("_lo"), F.max(s).alias("_hi"))
-    wk = Window.partitionBy(*keys).orderBy(_B)
+    wk = Window.partitionBy(*keys).orderBy(bucket)
     across = (
         edges.withColumn("gap_seconds", F.col("_lo") - F.lag("_hi").over(wk))
         .where(F.col("gap_seconds").isNotNull())
