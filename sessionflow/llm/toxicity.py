@@ -135,72 +135,70 @@ class _Rows:
         return np.bincount(self.columns, r[self.row], width)
 
 
-def fit_toxicity(
-    examples: pd.DataFrame, swap_penalty: float = 10.0, sparsity: float = 1e-3, rounds: int = 300, features: int = 20_000
-) -> ToxicityModel:
-    """Fit the model to ``(toxic, features, swapped)`` by proximal gradient steps.
-
-    The loss is the mean logistic loss, plus ``swap_penalty`` times the mean
-    squared change of the logit between texts and their swapped copies, plus
-    ``sparsity`` times the sum of absolute weights. Only the ``features`` that
-    separate the labels most are considered. Without examples of both labels
-    every document gets the share of toxic examples (0 without any).
-    """
+def _descend(examples: pd.DataFrame, chosen: np.ndarray, swap_penalty: float, sparsity: float, rounds: int) -> tuple[np.ndarray, float]:
+    """Weights of the ``chosen`` features and the bias, by accelerated proximal gradient steps."""
     toxic = examples["toxic"].to_numpy(float)
-    if len(toxic) == 0 or toxic.min() == toxic.max():
-        return ToxicityModel(60.0 if len(toxic) and toxic[0] else -60.0, {})
-    counts = [np.zeros(1 << _HASH_BITS), np.zeros(1 << _HASH_BITS)]
-    for label, packed in zip(toxic, examples["features"], strict=True):
-        counts[int(label)][np.frombuffer(packed, "<u4")] += 1
-    share = counts[1] / toxic.sum() - counts[0] / (len(toxic) - toxic.sum())
-    total = counts[0] + counts[1]
-    rate = total / len(toxic)
-    strength = np.where(total >= 3, np.abs(share) / np.sqrt(rate * (1 - rate) + 1 / len(toxic)), 0)
-    chosen = np.sort(np.argsort(-strength, kind="stable")[:features])
-    chosen = chosen[strength[chosen] > 0]
     column_of = np.full(1 << _HASH_BITS, -1)
     column_of[chosen] = np.arange(len(chosen))
-
     x = _Rows(list(examples["features"]), column_of)
     named = examples["swapped"].notna()
     before = _Rows(list(examples.loc[named, "features"]), column_of)
     after = _Rows(list(examples.loc[named, "swapped"]), column_of)
     width, n, pairs = len(chosen), len(toxic), max(1, int(named.sum()))
 
-    def gradient(w: np.ndarray, b: float) -> tuple[np.ndarray, float]:
-        wrong = (1 / (1 + np.exp(-np.clip(x.times(w) + b, -60, 60))) - toxic) / n
+    def pull_of_swaps(w: np.ndarray) -> np.ndarray:
         change = (after.times(w) - before.times(w)) * 2 * swap_penalty / pairs
-        return (
-            x.transposed_times(wrong, width) + after.transposed_times(change, width) - before.transposed_times(change, width),
-            float(wrong.sum()),
-        )
+        return after.transposed_times(change, width) - before.transposed_times(change, width)
 
     # Power iterations bound the curvature, and so the step.
     v, curve = np.ones(width) / np.sqrt(max(1, width)), 1.0
     for _ in range(12):
-        change = (after.times(v) - before.times(v)) * 2 * swap_penalty / pairs
-        u = x.transposed_times(x.times(v), width) / (4 * n) + after.transposed_times(change, width) - before.transposed_times(change, width)
+        u = x.transposed_times(x.times(v), width) / (4 * n) + pull_of_swaps(v)
         curve = float(np.linalg.norm(u))
         v = u / max(curve, 1e-12)
     step = 1 / (1.3 * curve + 0.5)
 
     w, b = np.zeros(width), float(np.log(toxic.mean() / (1 - toxic.mean())))
     ahead_w, ahead_b, t = w, b, 1.0
-    kept = np.ones(width)
-    for turn in range(2 * rounds):
-        if turn == rounds:
-            # The sparsity term has chosen the features; without it their weights are no longer too small.
-            kept, ahead_w, ahead_b, t = (w != 0).astype(float), w, b, 1.0
-        gw, gb = gradient(ahead_w, ahead_b)
-        new_w = (ahead_w - step * gw) * kept
-        if turn < rounds:
-            new_w = np.sign(new_w) * np.maximum(np.abs(new_w) - step * sparsity, 0)
-        new_b = ahead_b - step * gb
+    for _ in range(rounds):
+        wrong = (1 / (1 + np.exp(-np.clip(x.times(ahead_w) + ahead_b, -60, 60))) - toxic) / n
+        new_w = ahead_w - step * (x.transposed_times(wrong, width) + pull_of_swaps(ahead_w))
+        new_w = np.sign(new_w) * np.maximum(np.abs(new_w) - step * sparsity, 0)
+        new_b = ahead_b - step * float(wrong.sum())
         new_t = (1 + np.sqrt(1 + 4 * t * t)) / 2
         ahead_w, ahead_b = new_w + (t - 1) / new_t * (new_w - w), new_b + (t - 1) / new_t * (new_b - b)
         w, b, t = new_w, new_b, new_t
-    used = np.flatnonzero(w)
-    return ToxicityModel(float(b), {int(chosen[i]): float(w[i]) for i in used})
+    return w, b
+
+
+def fit_toxicity(
+    examples: pd.DataFrame, swap_penalty: float = 10.0, sparsity: float = 0.06, rounds: int = 300, features: int = 20_000
+) -> ToxicityModel:
+    """Fit the model to ``(toxic, features, swapped)``.
+
+    The loss is the mean logistic loss, plus ``swap_penalty`` times the mean
+    squared change of the logit between texts and their swapped copies. A first
+    fit adds ``sparsity`` times the sum of absolute weights (over the square
+    root of the number of examples), which selects features; a second one,
+    without that term, finds their full weights. Only the ``features`` that
+    separate the labels most are considered. Without examples of both labels
+    every document gets the share of toxic examples (0 without any).
+    """
+    toxic = examples["toxic"].to_numpy(float)
+    if len(toxic) == 0 or toxic.min() == toxic.max():
+        return ToxicityModel(60.0 if len(toxic) and toxic[0] else -60.0, {})
+    counts = [np.zeros(1 << _HASH_BITS), np.zeros(1 << _HASH_BITS)]
+    for label, packed in zip(toxic, examples["features"], strict=True):
+        counts[int(label)][np.frombuffer(packed, "<u4")] += 1
+    share = counts[1] / toxic.sum() - counts[0] / (len(toxic) - toxic.sum())
+    rate = (counts[0] + counts[1]) / len(toxic)
+    strength = np.where(rate * len(toxic) >= 3, np.abs(share) / np.sqrt(rate * (1 - rate) + 1 / len(toxic)), 0)
+    chosen = np.sort(np.argsort(-strength, kind="stable")[:features])
+    chosen = chosen[strength[chosen] > 0]
+    w, _ = _descend(examples, chosen, swap_penalty, sparsity / np.sqrt(len(toxic)), rounds)
+    chosen = chosen[w != 0]
+    w, b = _descend(examples, chosen, swap_penalty, 1e-5, rounds)
+    return ToxicityModel(b, dict(zip(chosen.tolist(), w.tolist(), strict=True)))
 
 
 def train_toxicity(

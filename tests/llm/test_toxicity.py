@@ -66,10 +66,11 @@ def test_swap_groups():
     assert "women" not in swapped and len(swapped) == 2
 
 
-def test_held_out_accuracy(spark, sf001):
-    labels = spark.read.parquet(f"{sf001}/labels.parquet").select("doc_id", "toxic").toPandas()
-    scored = toxicity_of_documents(spark, sf001).toPandas()
+def test_held_out_accuracy(spark, data_root):
+    folder = f"{data_root}/sf0.1"
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic").toPandas()
+    scored = toxicity_of_documents(spark, folder).toPandas()
     both = pd.merge(labels, scored[scored["held_out"]], on="doc_id")
     hits = both[both["toxic"] == 1]["predicted"]
-    assert len(scored) == spark.read.parquet(f"{sf001}/documents.parquet").count()
-    assert hits.mean() > 0.6 and both[both["toxic"] == 0]["predicted"].mean() < 0.02
+    assert len(scored) == spark.read.parquet(f"{folder}/documents.parquet").count()
+    assert hits.mean() > 0.75 and both[both["toxic"] == 0]["predicted"].mean() < 0.02
