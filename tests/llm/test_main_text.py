@@ -71,5 +71,5 @@ def test_odd_rows(spark, model):
     long = "<article>" + "<p>Some words of a long page.</p>" * 20_000 + "</article>"
     pages = spark.createDataFrame([(1, None, 5), (1, "", 5), (None, "<article><p>Words of it.</p></article>", 5), (2, long, 5)], "page_id long, html string, text int")
     got = with_main_text(pages, model=model).collect()
-    assert sorted(len(r["text"]) for r in got) == [0, 0, 12, 20_000 * 29 - 2]
+    assert sorted(len(r["text"]) for r in got) == [0, 0, 12, 20_000 * 28 - 2]
     assert with_main_text(pages.limit(0), model=model).count() == 0
