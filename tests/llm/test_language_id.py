@@ -21,7 +21,7 @@ def test_evidence_is_combined(spark, model):
     rows = [(i, f"http://a.example.de/{i}", _page(GERMAN, "en" if i % 2 else "de")) for i in range(30)]
     rows += [(100 + i, f"http://b.example.com/{i}", _page(ENGLISH, "en")) for i in range(30)]
     odd = [(200, "http://a.example.de/x", _page("ok")), (201, "http://b.example.com/x", _page("")), (202, None, None), (None, "", ""),
-           (203, "http://new.example.com/", _page("", "de")), (200, "http://a.example.de/x", _page("ok")), (204, "http://a.example.de/", _page(ENGLISH * 2000, "de"))]
+           (203, "http://new.example.de/", _page("", "de")), (200, "http://a.example.de/x", _page("ok")), (204, "http://a.example.de/", _page(ENGLISH * 2000, "de"))]
     pages = spark.createDataFrame([(*r, 1) for r in rows + odd], "page_id long, url string, html string, language int")
     got = identify_languages(pages, model).collect()
     assert len(got) == len(rows) + len(odd) and all(0.5 <= r["probability"] <= 1 for r in got)
