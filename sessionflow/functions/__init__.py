@@ -1,27 +1 @@
-"""Column expressions: dates, epochs, session ids, pseudonyms and value rules."""
-
-from sessionflow.functions.columns import (
-    VALUE_RULES,
-    epoch_micros,
-    epoch_seconds,
-    event_date,
-    key_struct,
-    midnight,
-    null_safe_match,
-    pseudonymize,
-    session_id,
-    session_start_of_id,
-)
-
-__all__ = [
-    "VALUE_RULES",
-    "epoch_micros",
-    "epoch_seconds",
-    "event_date",
-    "key_struct",
-    "midnight",
-    "null_safe_match",
-    "pseudonymize",
-    "session_id",
-    "session_start_of_id",
-]
+"""Column expressions."""

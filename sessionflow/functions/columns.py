@@ -40,11 +40,6 @@ def epoch_micros(ts="timestamp") -> Column:
     )
 
 
-def midnight(day) -> Column:
-    """Midnight of a date in the session time zone, as a ``timestamp``."""
-    return col_of(day).cast("timestamp")
-
-
 def session_id(user="user_id", product="product_code", start="session_start") -> Column:
     """``user#product#start``; NULL when any part is NULL (``concat``, not ``concat_ws``)."""
     return F.concat(
@@ -52,7 +47,7 @@ def session_id(user="user_id", product="product_code", start="session_start") ->
     )
 
 
-def session_start_of_id(sid="user_session_id") -> Column:
+def session_start_of_id(sid="session_id") -> Column:
     """The whole-second session start stored after the last ``#`` of a session id."""
     return F.substring_index(col_of(sid), "#", -1).cast("long")
 
@@ -67,19 +62,6 @@ def key_struct(keys: Iterable[str] = NATURAL_KEY) -> Column:
     return F.struct(*[F.col(k) for k in keys])
 
 
-def null_safe_match(left, right, keys: Iterable[str] = NATURAL_KEY) -> Column:
-    """Join condition comparing every key column with ``<=>`` (NULL equals NULL)."""
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
-# Value rules of the source schema, in the order quarantine applies them.
-USER_ID_PATTERN = r"\A[0-9a-f]{64}\z"
-
-
 def rule_no_time(ts="timestamp") -> Column:
     return col_of(ts).isNull()
 

@@ -5,7 +5,7 @@ Three layers hold the events:
 * **bronze** - every delivered event with lineage, partitioned by arrival day
   (``_ingest_date``);
 * **silver** - the distinct user actions, partitioned by event day (``date``);
-* **gold** - silver plus ``user_session_id``, partitioned by event day.
+* **gold** - silver plus ``session_id``, partitioned by event day.
 
 The natural key of an event is ``(user_id, event_id, timestamp, product_code)``.
 ``event_id`` is an event *kind*, not a unique id.
@@ -63,7 +63,7 @@ GOLD_SCHEMA = T.StructType(
         T.StructField("timestamp", T.TimestampNTZType(), False),
         T.StructField("product_code", T.StringType()),
         T.StructField("date", T.DateType()),
-        T.StructField("user_session_id", T.StringType(), False),
+        T.StructField("session_id", T.StringType(), False),
         T.StructField("_source_file", T.StringType(), False),
         T.StructField("_ingest_ts", T.TimestampType(), False),
         T.StructField("_ingest_date", T.DateType(), False),

@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sessionflow.sources.workspace import materialize
+
 _TOTAL = "_sf_total"
 
 
@@ -75,7 +77,7 @@ def frequent_values(df: DataFrame, col: str, min_share: float, capacity: int = 2
     value_type = df.schema[col].dataType
     summaries = df.select(col).mapInPandas(_summarise(col, capacity), _summary_schema(value_type))
     merged = summaries.groupBy("is_total", "value").agg(F.sum("count").alias("count"))
-    merged = merged.persist()
+    merged = materialize(merged, "heavy-hitters")
     total = merged.where(F.col("is_total")).agg(F.sum("count")).first()[0] or 0
     floor = min_share * total - total / (capacity + 1)
     out = merged.where(~F.col("is_total") & (F.col("count") >= F.lit(max(floor, 1.0))))

@@ -112,11 +112,11 @@ def sessionize(
     ts: str = "timestamp",
     gap_seconds: int = SESSION_GAP_SECONDS,
     start_hint: str | None = None,
-    id_col: str = "user_session_id",
+    id_col: str = "session_id",
     keep_start: bool = False,
     keep_unlabelled: bool = False,
 ) -> DataFrame:
-    """Label each row with ``user_session_id = user#product#start`` on whole seconds.
+    """Label each row with ``session_id = user#product#start`` on whole seconds.
 
     Times are cut to whole seconds before subtracting, so 12:05:00.0 to
     12:10:00.9 is a gap of 300 and continues the session, while 301 starts a
@@ -171,24 +171,51 @@ def exact_time_windows(
     ).drop("_sf_start_us")
 
 
-def session_summary(
-    labelled: DataFrame,
-    keys: Sequence[str] = SESSION_KEYS,
-    ts: str = "timestamp",
-    id_col: str = "user_session_id",
-) -> DataFrame:
-    """One row per session: start and end time, duration in whole seconds, actions.
+def session_slots(actions: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """One row per user, product and gap-wide slot of time, with the session it belongs to.
 
-    ``duration_seconds`` is the last action's whole epoch second minus the
-    first's. Partial aggregation runs before the shuffle, so a long session of
-    a busy account is combined map-side.
+    Columns: ``user_id``, ``product_code``, ``first`` and ``last`` (structs of
+    ``timestamp`` and ``event_id``), ``actions`` without repeated keys,
+    ``first_second``, ``last_second`` and ``start``, the session's first whole
+    second. The events are shuffled once, by slot; everything after that works
+    on slots. Rows without a user, product or time are left out.
     """
-    s = epoch_seconds(ts)
-    return labelled.groupBy(*keys, id_col).agg(
-        F.min(ts).alias("session_start"),
-        F.max(ts).alias("session_end"),
-        (F.max(s) - F.min(s)).alias("duration_seconds"),
-        F.count(F.lit(1)).alias("actions"),
+    width = F.lit(max(int(gap_seconds), 1))
+    rows = actions.where("user_id is not null and product_code is not null and timestamp is not null").select(
+        *SESSION_KEYS, "event_id", "timestamp", F.floor(epoch_seconds("timestamp") / width).alias(_SLOT)
+    )
+    place = F.struct("timestamp", "event_id")
+    slots = (
+        rows.repartition(*SESSION_KEYS, _SLOT)
+        .dropDuplicates([*SESSION_KEYS, _SLOT, "event_id", "timestamp"])
+        .groupBy(*SESSION_KEYS, _SLOT)
+        .agg(F.min(place).alias("first"), F.max(place).alias("last"), F.count(F.lit(1)).alias("actions"))
+        .withColumn("first_second", epoch_seconds("first.timestamp"))
+        .withColumn("last_second", epoch_seconds("last.timestamp"))
+    )
+    w = Window.partitionBy(*SESSION_KEYS).orderBy(_SLOT)
+    before = F.lag("last_second").over(w)
+    begins = before.isNull() | (F.col("first_second") - before > F.lit(gap_seconds))
+    return slots.withColumn(_MARK, F.when(begins, F.col("first_second"))).select(
+        *SESSION_KEYS, "first", "last", "actions", "first_second", "last_second",
+        F.max(_MARK).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("start"),
+    )
+
+
+def session_summary(slots: DataFrame) -> DataFrame:
+    """One row per session from its :func:`session_slots`: id, times, whole seconds between them, actions."""
+    return (
+        slots.groupBy(*SESSION_KEYS, "start")
+        .agg(
+            F.min("first.timestamp").alias("session_start"),
+            F.max("last.timestamp").alias("session_end"),
+            (F.max("last_second") - F.min("first_second")).alias("duration_seconds"),
+            F.sum("actions").alias("actions"),
+        )
+        .select(
+            *SESSION_KEYS, session_id("user_id", "product_code", "start").alias("session_id"),
+            "session_start", "session_end", "duration_seconds", "actions",
+        )
     )
 
 

@@ -81,7 +81,7 @@ def distinct_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def session_count(labelled: DataFrame, id_col: str = "user_session_id") -> DataFrame:
+def session_count(labelled: DataFrame, id_col: str = "session_id") -> DataFrame:
     """Distinct session ids and rows of a labelled table."""
     return labelled.agg(
         F.count_distinct(id_col).alias("sessions"), F.count(F.lit(1)).alias("rows")
@@ -93,7 +93,7 @@ def distinct_session_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return session_count(load(spark, data_dir, SESSION_EVENTS))
 
 
-def key_count(labelled: DataFrame, id_col: str = "user_session_id") -> DataFrame:
+def key_count(labelled: DataFrame, id_col: str = "session_id") -> DataFrame:
     """Rows, distinct natural keys, and keys stored under two or more session ids."""
     per_key = labelled.groupBy(*NATURAL_KEY).agg(
         F.count(F.lit(1)).alias("n"), F.count_distinct(id_col).alias("ids")
@@ -152,7 +152,7 @@ def redelivered_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedupe.redeliveries(load(spark, data_dir, USAGE_EVENTS))
 
 
-def rows_on_dates(labelled: DataFrame, dates, id_col: str = "user_session_id") -> DataFrame:
+def rows_on_dates(labelled: DataFrame, dates, id_col: str = "session_id") -> DataFrame:
     """Labelled rows on the given dates, without their session id.
 
     ``dates`` is a list of days (a literal ``IN`` that prunes ``date``
@@ -167,16 +167,12 @@ def rows_on_dates(labelled: DataFrame, dates, id_col: str = "user_session_id") -
     return out.drop(id_col)
 
 
-def legacy_rows_on_dates(spark: SparkSession, data_dir: str, start=None, end=None, days: int = 9) -> DataFrame:
+def legacy_rows_on_dates(spark: SparkSession, data_dir: str, start="2025-06-20", end="2025-06-28") -> DataFrame:
     """Labelled rows of a date range, without session id, ready for relabelling.
 
-    Without bounds the range is the newest ``days`` event dates of the table.
+    The default range ends with the last day that the older loader labelled.
     """
     labelled = load(spark, data_dir, SESSION_EVENTS)
-    if start is None or end is None:
-        newest = labelled.agg(F.max("date")).first()[0]
-        end = end or newest
-        start = start or (end - _dt.timedelta(days=days - 1))
     if isinstance(start, str):
         start = _dt.date.fromisoformat(start)
     if isinstance(end, str):
@@ -252,12 +248,11 @@ FROM usage_events GROUP BY ALL HAVING count(DISTINCT batch_date) >= 2
 LEGACY_ROWS_ON_DATES_SQL = """
 SELECT user_id, event_id, timestamp, product_code, date, _source_file, _ingest_ts, _ingest_date
 FROM session_events
-WHERE date BETWEEN (SELECT max(date) FROM session_events) - INTERVAL 8 DAY
-               AND (SELECT max(date) FROM session_events)
+WHERE date BETWEEN DATE '2025-06-20' AND DATE '2025-06-28'
 """
 
 
-def deliveries_per_session(labelled: DataFrame, id_col: str = "user_session_id") -> DataFrame:
+def deliveries_per_session(labelled: DataFrame, id_col: str = "session_id") -> DataFrame:
     """Distinct ingest days per session, most first; above 1 means several deliveries fed it.
 
     The column keeps its established name ``num_of_source_files`` although it
@@ -270,21 +265,30 @@ def deliveries_per_session(labelled: DataFrame, id_col: str = "user_session_id")
     )
 
 
-def session_rows(labelled: DataFrame, session_id: str, id_col: str = "user_session_id") -> DataFrame:
+def session_rows(labelled: DataFrame, session_id: str, id_col: str = "session_id") -> DataFrame:
     """All events of one session."""
     return labelled.where(F.col(id_col) == F.lit(session_id))
 
 
+def stored_deliveries_per_session(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivery days that fed each stored session, most first."""
+    return deliveries_per_session(load(spark, data_dir, SESSION_EVENTS))
+
+
+def events_of_session(spark: SparkSession, data_dir: str, session_id: str | None = None) -> DataFrame:
+    """All stored events of one session; without an id, of the one that most deliveries fed."""
+    labelled = load(spark, data_dir, SESSION_EVENTS)
+    if session_id is None:
+        top = deliveries_per_session(labelled).first()
+        session_id = top["session_id"] if top else ""
+    return session_rows(labelled, session_id)
+
+
 def with_epoch_micros(df: DataFrame, ts: str = "timestamp", out: str = "timestamp_long") -> DataFrame:
     """Add the raw event time as epoch microseconds."""
     return df.withColumn(out, epoch_micros(ts))
 
 
-def date_list(df: DataFrame) -> DataFrame:
-    """Distinct event dates of a layer table."""
-    return df.select("date").distinct()
-
-
 def _fold(parts: list[DataFrame], cols: list[str]) -> DataFrame:
     """Stack one-row aggregates that each fill some of ``cols`` and fold them into one row."""
     stacked = None

@@ -73,7 +73,8 @@ def ingest(
     unless explicit bounds are given; ``_ingest_ts`` is midnight of ``as_of``.
     Without ``as_of`` every delivery folder is scanned recursively, only the
     bounds that are given apply, and ``_ingest_ts`` is the load instant.
-    Copies inside one run all stay; a rerun adds nothing.
+    Copies inside one run all stay; a rerun adds nothing. A rerun of a delivery
+    over its default window also repairs a write that was cut off half-way.
     """
     win = _window(start, end, as_of, lateness_days)
     if win.as_of is not None:
@@ -82,14 +83,13 @@ def ingest(
         batch = read_all_deliveries(spark, source_dir, now)
     batch = filter_date_range(batch, win.start, win.end)
     target = filter_date_range(tables.read_table(spark, BRONZE, warehouse), win.start, win.end)
-    if win.as_of is not None and win.start is not None:
-        # A row reaches bronze no earlier than its event day (the lateness
-        # horizon rejects rows dated after their delivery, and a folder load
-        # stamps the load day), so rows dated from ``start`` on sit in
-        # arrival partitions from ``start`` on: the other partitions are
-        # never listed or read.
-        target = target.where(F.col("_ingest_date") >= F.lit(win.start))
-    tables.append(rows_absent_from(batch, target, NATURAL_KEY, null_safe), BRONZE, warehouse)
+    if win.as_of is not None and win == RunWindow.for_delivery(win.as_of, lateness_days):
+        # The whole delivery is at hand, so its arrival day is written anew: what an
+        # interrupted write left there goes, and copies inside the delivery all stay.
+        others = target.where(F.col("_ingest_date") != F.lit(win.as_of))
+        tables.overwrite_partitions(rows_absent_from(batch, others, NATURAL_KEY, null_safe), BRONZE, warehouse)
+    else:
+        tables.append(rows_absent_from(batch, target, NATURAL_KEY, null_safe), BRONZE, warehouse)
 
 
 def bronze_to_silver(
@@ -146,7 +146,7 @@ def _seeds(gold: DataFrame, lo: _dt.date, gap_seconds: int) -> DataFrame:
     ).withColumn("_sf_s", epoch_seconds("timestamp"))
     near = near.where(F.col("_sf_s") >= F.lit(lo_s - gap_seconds))
     last = near.groupBy(*SESSION_KEYS).agg(
-        F.max(F.struct(F.col("_sf_s"), session_start_of_id("user_session_id").alias("start"), F.col("timestamp"))).alias("_sf_last")
+        F.max(F.struct(F.col("_sf_s"), session_start_of_id("session_id").alias("start"), F.col("timestamp"))).alias("_sf_last")
     )
     return last.select(
         *SESSION_KEYS,
@@ -231,7 +231,9 @@ def silver_to_gold(
         fresh = silver if lo is None else silver.where(F.col("date") >= F.lit(lo))
         # Partition pruning leaves no files to read when nothing lies after
         # ``end`` (the usual daily run), so this probe is cheap.
-        if lo is not None and hi is not None and silver.where(F.col("date") > F.lit(hi)).limit(1).collect():
+        # A gap of over a day can span several midnights, so all later days are recomputed.
+        bounded = lo is not None and hi is not None and gap_seconds <= 86400
+        if bounded and silver.where(F.col("date") > F.lit(hi)).limit(1).collect():
             cut = first_uncrossed_day(silver, hi, gap_seconds)
             fresh = fresh.where(F.col("date") <= F.lit(cut))
         fresh = _split_null_keys(fresh, null_keys).withColumn("_sf_hint", F.lit(None).cast("long"))
@@ -261,10 +263,10 @@ def silver_to_gold(
     dates = window.select("date").distinct()
     # The affected days are at most the days of the window: a bounded broadcast.
     old = filter_date_range(gold, lo, hi, ts=None).join(F.broadcast(dates), "date", "left_semi")
-    combined = _split_null_keys(window.unionByName(old.drop("user_session_id")).distinct(), null_keys)
+    combined = _split_null_keys(window.unionByName(old.drop("session_id")).distinct(), null_keys)
     labelled = sessionize(combined, gap_seconds=gap_seconds).select(*cols)
     target = filter_date_range(gold, lo, hi, ts=None)
-    new = rows_absent_from(labelled, target, list(NATURAL_KEY) + ["user_session_id"], null_safe)
+    new = rows_absent_from(labelled, target, list(NATURAL_KEY) + ["session_id"], null_safe)
     tables.append(new, GOLD, warehouse)
 
 

@@ -16,47 +16,37 @@ from sessionflow.operators.filters import filter_user_actions
 from sessionflow.operators.sessions import (
     consecutive_gaps,
     exact_time_windows,
+    session_slots,
     session_summary as summarise_sessions,
     sessionize,
 )
 from sessionflow.sources.tables import USAGE_EVENTS, load
-from sessionflow.sources.workspace import materialize
 
 def _labelable():
     """Rows that can carry a session id: user, product and time all present."""
     return F.col("user_id").isNotNull() & F.col("product_code").isNotNull() & F.col("timestamp").isNotNull()
 
 
-def action_keys(usage: DataFrame, materialized: bool = False) -> DataFrame:
-    """One row per distinct natural key of the user actions, NULL parts included.
-
-    With ``materialized`` the distinct keys are written once to the checkpoint
-    folder and read back: the sessionizer reads its input twice (rows and
-    per-slot summary), and the aggregate then runs only once.
-    """
-    keys = filter_user_actions(usage).select(*NATURAL_KEY).distinct()
-    return materialize(keys, "action-keys") if materialized else keys
+def action_keys(usage: DataFrame) -> DataFrame:
+    """One row per distinct natural key of the user actions, NULL parts included."""
+    return filter_user_actions(usage).select(*NATURAL_KEY).distinct()
 
 
-def label_actions(usage: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Distinct user-action keys that can carry a session id, labelled, with ``date``."""
-    keys = action_keys(usage).where(_labelable())
-    return sessionize(keys, gap_seconds=gap_seconds, keep_start=True).withColumn("date", F.to_date("timestamp"))
+def _sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per session of all user actions."""
+    return summarise_sessions(session_slots(filter_user_actions(load(spark, data_dir, USAGE_EVENTS))))
 
 
 def sessionize_actions(spark: SparkSession, data_dir: str, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Every distinct user-action key with its session id; NULL id when a part is NULL."""
     keys = action_keys(load(spark, data_dir, USAGE_EVENTS))
     labelled = sessionize(keys, gap_seconds=gap_seconds, keep_unlabelled=True)
-    return labelled.withColumn("date", F.to_date("timestamp")).select(*NATURAL_KEY, "date", "user_session_id")
+    return labelled.withColumn("date", F.to_date("timestamp")).select(*NATURAL_KEY, "date", "session_id")
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per session: user, product, id, first and last time, duration, actions."""
-    return summarise_sessions(label_actions(load(spark, data_dir, USAGE_EVENTS))).select(
-        "user_id", "product_code", "user_session_id", "session_start", "session_end",
-        "duration_seconds", "actions",
-    )
+    return _sessions(spark, data_dir)
 
 
 def size_histogram(summary: DataFrame) -> DataFrame:
@@ -71,33 +61,33 @@ def size_histogram(summary: DataFrame) -> DataFrame:
 
 def session_size_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distribution of sessions by number of actions, per product."""
-    summary = summarise_sessions(label_actions(load(spark, data_dir, USAGE_EVENTS)))
+    summary = _sessions(spark, data_dir)
     return size_histogram(summary).select("product_code", "actions", "sessions", "share")
 
 
-def product_usage(labelled: DataFrame) -> DataFrame:
+def product_usage(slots: DataFrame) -> DataFrame:
     """Per (date, product): active users, sessions started that day and actions.
 
-    One aggregate over the labelled actions: a session starts on the day of
-    its first whole second, so the rows at that second (``_sf_s`` equal to
-    ``session_start``) carry its id on the right day.
+    A slot of 300 seconds never spans midnight, so slots add up to days. They
+    are summed per user first, which leaves one row per user to count.
     """
-    first_row = F.when(F.col("_sf_s") == F.col("session_start"), F.col("user_session_id"))
-    return labelled.groupBy("date", "product_code").agg(
-        F.count_distinct("user_id").alias("users"),
-        F.count_distinct(first_row).alias("sessions_started"),
-        F.count(F.lit(1)).alias("actions"),
+    starts = F.count(F.when(F.col("first_second") == F.col("start"), 1))
+    users = slots.groupBy(F.to_date("first.timestamp").alias("date"), "product_code", "user_id").agg(
+        starts.alias("starts"), F.sum("actions").alias("n")
+    )
+    return users.groupBy("date", "product_code").agg(
+        F.count(F.lit(1)).alias("users"), F.sum("starts").alias("sessions_started"), F.sum("n").alias("actions")
     )
 
 
 def daily_product_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily usage per product: active users, sessions started and user actions."""
-    return product_usage(label_actions(load(spark, data_dir, USAGE_EVENTS)))
+    return product_usage(session_slots(filter_user_actions(load(spark, data_dir, USAGE_EVENTS))))
 
 
 def hourly_session_starts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions started per hour of day (wall clock, as written) and product."""
-    summary = summarise_sessions(label_actions(load(spark, data_dir, USAGE_EVENTS)))
+    summary = _sessions(spark, data_dir)
     return summary.groupBy("product_code", F.hour("session_start").cast("int").alias("hour")).agg(
         F.count(F.lit(1)).alias("sessions")
     )
@@ -128,7 +118,7 @@ def top_users(summary: DataFrame, k: int = 10, salt_buckets: int = 64) -> DataFr
 
 def top_users_by_sessions(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Users with the most sessions per product, ranked 1..k."""
-    return top_users(summarise_sessions(label_actions(load(spark, data_dir, USAGE_EVENTS))), k)
+    return top_users(_sessions(spark, data_dir), k)
 
 
 def gap_histogram(keys: DataFrame, max_gap: int = 600, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
@@ -169,7 +159,7 @@ def duration_quantiles(summary: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 def approx_session_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median, 90th and 99th percentile session duration per product."""
-    return duration_quantiles(summarise_sessions(label_actions(load(spark, data_dir, USAGE_EVENTS))))
+    return duration_quantiles(_sessions(spark, data_dir))
 
 
 # Reference SQL (DuckDB) for the exact reports, over a view named usage_events.
@@ -187,7 +177,7 @@ lab AS (
                             RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS start
   FROM mk),
 sess AS (
-  SELECT user_id, product_code, user_id || '#' || product_code || '#' || CAST(start AS VARCHAR) AS user_session_id,
+  SELECT user_id, product_code, user_id || '#' || product_code || '#' || CAST(start AS VARCHAR) AS session_id,
          min(timestamp) AS session_start, max(timestamp) AS session_end,
          max(s) - min(s) AS duration_seconds, count(*) AS actions
   FROM lab GROUP BY user_id, product_code, start)
@@ -199,7 +189,7 @@ allk AS (SELECT DISTINCT user_id, event_id, timestamp, product_code FROM usage_e
          WHERE event_id IN ('a', 'b', 'c'))
 SELECT allk.user_id, allk.event_id, allk.timestamp, allk.product_code,
        CAST(allk.timestamp AS DATE) AS date,
-       allk.user_id || '#' || allk.product_code || '#' || CAST(lab.start AS VARCHAR) AS user_session_id
+       allk.user_id || '#' || allk.product_code || '#' || CAST(lab.start AS VARCHAR) AS session_id
 FROM allk LEFT JOIN lab
   ON allk.user_id = lab.user_id AND allk.event_id = lab.event_id
  AND allk.timestamp = lab.timestamp AND allk.product_code = lab.product_code

@@ -48,7 +48,8 @@ def read_source_files(spark: SparkSession, source_dir: str, as_of=None) -> DataF
     path = delivery_path(source_dir, day) if day is not None else source_dir.rstrip("/")
     try:
         df = _scan(spark, path)
-        files = df.inputFiles()
+        # Only one delivery's files are listed; a folder may hold any number of them.
+        files = df.inputFiles() if day is not None else []
     except AnalysisException as exc:
         if day is None:
             raise

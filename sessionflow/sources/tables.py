@@ -64,7 +64,9 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     reader = spark.read
     if name in _KNOWN:
         reader = reader.schema(_KNOWN[name])
-    return reader.parquet(path)
+    table = reader.parquet(path)
+    # The older loader's name for what is called session_id everywhere else.
+    return table.withColumnRenamed("user_session_id", "session_id") if name == SESSION_EVENTS else table
 
 
 def _nullable(schema: T.StructType) -> T.StructType:
@@ -164,6 +166,7 @@ def overwrite_partitions(df: DataFrame, spec: TableSpec, warehouse: str) -> None
     (
         conform(df, spec)
         .hint("rebalance", spec.partition_by)
+        .sortWithinPartitions(spec.partition_by, "timestamp")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(spec.partition_by)

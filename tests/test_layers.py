@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import events
-from sessionflow.model import BRONZE, GOLD, SILVER
+from sessionflow.model import BRONZE, GOLD, NATURAL_KEY, SILVER
 from sessionflow.plans import layers
 from sessionflow.plans.stand_in import map_dense, map_plain
 from sessionflow.sources import tables
@@ -46,9 +46,9 @@ def test_late_event_bridges_two_sessions(spark, scratch, mode, gold_rows, sessio
     assert counts["bronze"] == 3 and counts["silver"] == 3
     gold = tables.read_table(spark, GOLD, warehouse)
     assert gold.count() == gold_rows
-    assert gold.select("user_session_id").distinct().count() == sessions
+    assert gold.select("session_id").distinct().count() == sessions
     if mode == "replace":
-        assert {r.user_session_id for r in gold.collect()} == {"u1#VS#1704888000"}
+        assert {r.session_id for r in gold.collect()} == {"u1#VS#1704888000"}
         assert gold.select("_ingest_date").distinct().count() == 2
     redelivered = tables.read_table(spark, SILVER, warehouse).where(F.col("event_id") == "a").first()
     assert redelivered._ingest_date == dt.date(2024, 1, 10)
@@ -121,10 +121,10 @@ def test_two_deliveries_of_dense_stand_in_events(spark, sf0001, scratch, mode):
     counts = _counts(spark, warehouse)
     assert counts["bronze"] == 1000 and counts["silver"] == 600
     gold = tables.read_table(spark, GOLD, warehouse)
-    ids = gold.select("user_session_id").distinct().count()
+    ids = gold.select("session_id").distinct().count()
     if mode == "replace":
         assert (counts["gold"], ids) == (600, 397)
-        both = gold.groupBy("user_session_id").agg(F.count_distinct("_ingest_date").alias("n"))
+        both = gold.groupBy("session_id").agg(F.count_distinct("_ingest_date").alias("n"))
         assert both.where(F.col("n") == 2).count() == 58
     else:
         assert (counts["gold"], ids) == (643, 430)
@@ -147,11 +147,11 @@ def test_replace_mode_after_daily_runs_equals_full_recompute(spark, sf0001, scra
         layers.daily_run(spark, source, warehouse, day, gap_seconds=21600)
     silver = tables.read_table(spark, SILVER, warehouse)
     expected = {
-        (r.user_id, r.event_id, r.timestamp, r.product_code): r.user_session_id
+        (r.user_id, r.event_id, r.timestamp, r.product_code): r.session_id
         for r in sessionize(silver, gap_seconds=21600).collect()
     }
     got = {
-        (r.user_id, r.event_id, r.timestamp, r.product_code): r.user_session_id
+        (r.user_id, r.event_id, r.timestamp, r.product_code): r.session_id
         for r in tables.read_table(spark, GOLD, warehouse).collect()
     }
     assert got == expected and len(got) > 100
@@ -168,15 +168,15 @@ def test_session_crossing_the_window_edge(spark, scratch, mode, extra):
         "2024-01-11",
     )
     layers.daily_run(spark, source, warehouse, "2024-01-11", mode=mode)
-    before = {r.user_session_id for r in tables.read_table(spark, GOLD, warehouse).collect()}
+    before = {r.session_id for r in tables.read_table(spark, GOLD, warehouse).collect()}
     assert before == {"u3#PC#1704931080"}
     layers.silver_to_gold(spark, warehouse, "2024-01-11", "2024-01-16", mode=mode)
     gold = tables.read_table(spark, GOLD, warehouse)
     assert gold.count() == 2 + extra
     if mode == "insert_only":
-        assert "u3#PC#1704931320" in {r.user_session_id for r in gold.collect()}
+        assert "u3#PC#1704931320" in {r.session_id for r in gold.collect()}
     else:
-        assert {r.user_session_id for r in gold.collect()} == before
+        assert {r.session_id for r in gold.collect()} == before
 
 
 def test_backfill_of_old_days_equals_full_recompute(spark, scratch):
@@ -213,7 +213,41 @@ def test_backfill_of_old_days_equals_full_recompute(spark, scratch):
     layers.silver_to_gold(spark, warehouse, "2024-03-01", "2024-03-08")
     silver = tables.read_table(spark, SILVER, warehouse)
     key = ("user_id", "event_id", "timestamp", "product_code")
-    expected = {tuple(r[k] for k in key): r.user_session_id for r in sessionize(silver).collect()}
-    got = {tuple(r[k] for k in key): r.user_session_id for r in tables.read_table(spark, GOLD, warehouse).collect()}
+    expected = {tuple(r[k] for k in key): r.session_id for r in sessionize(silver).collect()}
+    got = {tuple(r[k] for k in key): r.session_id for r in tables.read_table(spark, GOLD, warehouse).collect()}
     assert got == expected and len(got) > 100
     assert layers.first_uncrossed_day(silver, dt.date(2024, 3, 3), 300) == dt.date(2024, 3, 7)
+
+
+def test_redelivery_after_a_folder_load_adds_nothing(spark, scratch):
+    rows = [("u1", "a", "2024-01-10 12:00:00", "VS"), ("u1", "b", "2024-01-12 12:00:00", "VS")]
+    write_delivery(events(spark, rows), f"{scratch}/src", "2024-01-10")
+    layers.ingest(spark, f"{scratch}/src", f"{scratch}/wh")  # no horizon: a row dated after its delivery is kept
+    write_delivery(events(spark, rows), f"{scratch}/src", "2024-01-12")
+    layers.ingest(spark, f"{scratch}/src", f"{scratch}/wh", as_of="2024-01-12")
+    assert tables.read_table(spark, BRONZE, f"{scratch}/wh").count() == 2
+    layers.ingest(spark, f"{scratch}/src", f"{scratch}/wh", start="2024-01-09", end="2024-01-13", as_of="2024-01-10")
+    assert tables.read_table(spark, BRONZE, f"{scratch}/wh").count() == 2
+
+
+def test_rerun_repairs_a_half_written_day(spark, scratch):
+    copies = [("u1", "a", "2024-01-10 12:00:00", "VS")] * 2 + [("u1", "b", "2024-01-10 12:01:00", "VS")]
+    write_delivery(events(spark, copies), f"{scratch}/src", "2024-01-10")
+    for name in ("whole", "cut"):
+        layers.ingest(spark, f"{scratch}/src", f"{scratch}/{name}", as_of="2024-01-10")
+    # Leave one of the two copies behind, as a write that was stopped half-way might.
+    part = tables.read_table(spark, BRONZE, f"{scratch}/whole").limit(1)
+    tables.overwrite_partitions(part, BRONZE, f"{scratch}/cut")
+    assert tables.read_table(spark, BRONZE, f"{scratch}/cut").count() == 1
+    layers.ingest(spark, f"{scratch}/src", f"{scratch}/cut", as_of="2024-01-10")
+    results = [sorted(tables.read_table(spark, BRONZE, f"{scratch}/{n}").select(*NATURAL_KEY).collect()) for n in ("whole", "cut")]
+    assert results[0] == results[1] and len(results[0]) == 3
+
+
+def test_missing_value_in_a_required_column_stops_the_write(spark, scratch):
+    row = spark.createDataFrame([(None,)], "_source_file string")
+    for f in BRONZE.schema.fields:
+        if f.name != "_source_file":
+            row = row.withColumn(f.name, F.lit(None).cast(f.dataType))
+    with pytest.raises(Exception, match="NULL in NOT NULL column"):
+        tables.conform(row, BRONZE).collect()

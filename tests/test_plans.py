@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import events
-from sessionflow.model import BRONZE, GOLD, SILVER
+from sessionflow.model import BRONZE, GOLD, SILVER, SOURCE_SCHEMA
 from sessionflow.operators.filters import filter_arrival_day, filter_date_range
 from sessionflow.plans import audits, delivery_checks, late_changes, layers, session_reports
 from sessionflow.sources import tables
@@ -83,14 +83,14 @@ def test_kind_filter_is_pushed_down(spark, sf0001):
     assert "PushedFilters: [In(event_id, [a,b,c])]" in text
 
 
-def test_daily_bronze_target_prunes_old_arrival_days(spark, warehouse):
-    from sessionflow.model import RunWindow
+def test_bronze_load_reads_its_target_by_event_time(spark, warehouse, scratch, monkeypatch):
+    from sessionflow.sources.deliveries import write_delivery
 
-    win = RunWindow.for_delivery("2024-01-10")
-    target = filter_date_range(tables.read_table(spark, BRONZE, warehouse), win.start, win.end).where(
-        F.col("_ingest_date") >= F.lit(win.start)
-    )
-    assert "PartitionFilters: [isnotnull(_ingest_date" in plan(target)
+    write_delivery(spark.createDataFrame([], SOURCE_SCHEMA), scratch, "2024-01-10")
+    written = []
+    monkeypatch.setattr(tables, "overwrite_partitions", lambda df, spec, path: written.append(plan(df)))
+    layers.ingest(spark, scratch, warehouse, as_of="2024-01-10")
+    assert written[0].count("GreaterThanOrEqual(timestamp") == 2
 
 
 def test_null_safe_anti_join_is_an_equi_join(spark, warehouse):
@@ -101,3 +101,8 @@ def test_null_safe_anti_join_is_an_equi_join(spark, warehouse):
     assert "LeftAnti" in text
     for bad in ("BroadcastNestedLoopJoin", "CartesianProduct"):
         assert bad not in text
+
+
+def test_session_summary_shuffles_events_once(spark, sf0001):
+    text = plan(session_reports.session_summary(spark, sf0001))
+    assert text.split("\n\n")[0].count("Exchange") <= 2

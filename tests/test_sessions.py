@@ -30,7 +30,7 @@ CASE_A = [
 def test_boundary_cases(spark):
     df = filter_user_actions(events(spark, [r[:4] for r in CASE_A]))
     got = {
-        (r.user_id, r.event_id, r.timestamp, r.product_code): r.user_session_id
+        (r.user_id, r.event_id, r.timestamp, r.product_code): r.session_id
         for r in sessionize(df).collect()
     }
     expected = {
@@ -47,14 +47,14 @@ def test_before_1970_starts_keep_their_epoch(spark):
         spark,
         [("u", "a", base - dt.timedelta(seconds=1000), "VS"), ("u", "b", base - dt.timedelta(seconds=900), "VS")],
     )
-    ids = {r.user_session_id for r in sessionize(df).collect()}
+    ids = {r.session_id for r in sessionize(df).collect()}
     assert ids == {"u#VS#-1000"}
 
 
 def test_rows_without_key_are_split_off(spark):
     df = events(spark, [("u", "a", "2024-01-10 12:00:00", None), ("u", "a", "2024-01-10 12:00:00", "VS")])
     assert rows_without_session(df).count() == 1
-    assert [r.user_session_id for r in sessionize(df).collect()] == ["u#VS#1704888000"]
+    assert [r.session_id for r in sessionize(df).collect()] == ["u#VS#1704888000"]
 
 
 def test_exact_windows_split_at_300_9_seconds(spark):

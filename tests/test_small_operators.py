@@ -88,10 +88,10 @@ def test_audit_helpers(spark):
             ("u", "b", T0, "VS", dt.date(2024, 1, 10), "u#VS#2", dt.date(2024, 1, 11)),
         ],
         "user_id string, event_id string, timestamp timestamp_ntz, product_code string, date date, "
-        "user_session_id string, _ingest_date date",
+        "session_id string, _ingest_date date",
     )
     per = audits.deliveries_per_session(labelled).collect()
-    assert [(r.user_session_id, r.num_of_source_files) for r in per] == [("u#VS#1", 2), ("u#VS#2", 1)]
+    assert [(r.session_id, r.num_of_source_files) for r in per] == [("u#VS#1", 2), ("u#VS#2", 1)]
     assert audits.session_rows(labelled, "u#VS#1").count() == 2
     counts = audits.key_count(labelled).first()
     assert (counts.rows, counts.distinct_keys, counts.keys_with_several_ids) == (3, 2, 1)
@@ -102,7 +102,7 @@ def test_audit_helpers(spark):
     days = spark.createDataFrame([(dt.date(2024, 1, 10),), (dt.date(2024, 1, 10),)], "d date")
     assert audits.rows_on_dates(labelled, days).count() == 3
     assert audits.rows_on_dates(labelled, [dt.date(2024, 1, 9)]).count() == 0
-    assert "user_session_id" not in audits.rows_on_dates(labelled, [dt.date(2024, 1, 10)]).columns
+    assert "session_id" not in audits.rows_on_dates(labelled, [dt.date(2024, 1, 10)]).columns
 
 
 def test_ensure_table_creates_once_and_keeps_data(spark, scratch):

@@ -34,11 +34,11 @@ def test_cli_daily_runs_match_a_full_labelling(spark, scratch):
         cli.main(["daily", "--source", source, "--warehouse", warehouse, "--as-of", day])
     silver = tables.read_table(spark, SILVER, warehouse)
     expected = {
-        (r.user_id, r.event_id, r.timestamp, r.product_code): r.user_session_id
+        (r.user_id, r.event_id, r.timestamp, r.product_code): r.session_id
         for r in sessionize(silver).collect()
     }
     gold = tables.read_table(spark, GOLD, warehouse)
-    got = {(r.user_id, r.event_id, r.timestamp, r.product_code): r.user_session_id for r in gold.collect()}
+    got = {(r.user_id, r.event_id, r.timestamp, r.product_code): r.session_id for r in gold.collect()}
     assert got == expected and len(got) > 0
     bronze_rows = tables.read_table(spark, BRONZE, warehouse).count()
     cli.main(["bronze", "--source", source, "--warehouse", warehouse, "--as-of", "2024-03-04"])
