@@ -15,7 +15,7 @@ import math
 import re
 import zlib
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -29,7 +29,9 @@ CONTAINMENT = 0.8
 _MISSED = 1e-3
 _WORD = re.compile(r"[^\W_]+")
 _REMEMBERED = 300_000
-_AT_ONCE = 1 << 18
+# Shingles searched in one pass, and texts joined for it: both bound the memory.
+_AT_ONCE = 1 << 16
+_TEXTS_AT_ONCE = 200
 
 # Licences by SPDX identifier, with wordings in which texts declare them.
 NOTICES = [
@@ -109,7 +111,7 @@ class NoticeFinder:
         for size, numbers in sorted(classes.items()):
             # Windows start every ``step`` shingles and are long enough to hold a whole notice.
             step = max(1, size // 4)
-            window = size + step - 1
+            window = size if step == 1 else size + step
             tables = []
             for band in range(bands_for(min(len(self.members[n]) for n in numbers), window)):
                 least = defaultdict(list)
@@ -118,46 +120,63 @@ class NoticeFinder:
                 tables.append((np.array(sorted(least), np.uint64), dict(least)))
             self.classes.append((step, window, tables))
 
-    def __call__(self, text: str | None) -> dict[str, float]:
-        """Licence -> largest containment of one of its notices, where that is 80 per cent or more."""
-        found: dict[str, float] = {}
-        own = shingles(text, self.words)
+    def __call__(self, texts: Iterable[str | None]) -> Iterator[dict[str, float]]:
+        """For each text, licence -> largest containment of one of its notices, where that is 80 per cent or more.
+
+        Texts are read as one long row of shingles, which takes few array
+        operations. A window may reach into the next text; that leaves the
+        similarity bound as it is, and containment is counted within one text.
+        """
+        waiting: list[np.ndarray] = []
+        for text in texts:
+            waiting.append(shingles(text, self.words))
+            if len(waiting[-1]) >= _AT_ONCE or len(waiting) >= _TEXTS_AT_ONCE:
+                yield from self._found(waiting)
+                waiting = []
+        yield from self._found(waiting)
+
+    def _found(self, rows: list[np.ndarray]) -> list[dict[str, float]]:
+        found: list[dict[str, float]] = [{} for _ in rows]
+        own = np.concatenate([*rows, np.zeros(0, np.uint64)])
+        text_of = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
         overlap = max((window for _, window, _ in self.classes), default=1)
         for start in range(0, len(own), _AT_ONCE):
-            self._search(own[start : start + _AT_ONCE + overlap], found)
+            part = slice(start, start + _AT_ONCE + overlap)
+            self._search(own[part], text_of[part], found)
         return found
 
-    def _search(self, own: np.ndarray, found: dict[str, float]) -> None:
-        for step, window, tables in self.classes:
-            seen = set()
-            for band, (keys, notices) in enumerate(tables):
-                for at, key in _windows_with(_mixed(own, band), step, window, keys):
+    def _search(self, own: np.ndarray, text_of: np.ndarray, found: list[dict[str, float]]) -> None:
+        seen = set()
+        for band in range(max((len(tables) for _, _, tables in self.classes), default=0)):
+            mixed = _mixed(own, band)
+            for step, window, tables in self.classes:
+                if band >= len(tables):
+                    continue
+                keys, notices = tables[band]
+                for at, key in _windows_with(mixed, step, window, keys):
                     for n in notices[key]:
                         if (at, n) not in seen:
                             seen.add((at, n))
-                            inside = np.isin(self.members[n], own[at : at + window]).mean()
-                            if inside >= CONTAINMENT:
-                                found[self.names[n]] = max(found.get(self.names[n], 0.0), float(inside))
+                            self._verify(n, own[at : at + window], text_of[at : at + window], found)
+
+    def _verify(self, n: int, own: np.ndarray, text_of: np.ndarray, found: list[dict[str, float]]) -> None:
+        name, members = self.names[n], self.members[n]
+        for text in range(text_of[0], text_of[-1] + 1):
+            inside = float(np.isin(members, own[text_of == text]).mean())
+            if inside >= CONTAINMENT:
+                found[text][name] = max(found[text].get(name, 0.0), inside)
 
 
 def _windows_with(h: np.ndarray, step: int, window: int, keys: np.ndarray) -> Iterator[tuple[int, int]]:
-    """``(start, minimum)`` of the windows whose smallest hash is one of ``keys``."""
-    starts = np.arange(0, max(1, len(h) - window + step), step)
-    least = np.minimum.reduceat(h, starts)
-    if window > step:
-        # A window is a run of whole steps and the beginning of one more.
-        steps, rest = divmod(window, step)
-        padded = np.append(least, np.full(steps, np.iinfo(np.uint64).max, np.uint64))
-        result = least.copy()
-        for i in range(1, steps):
-            np.minimum(result, padded[i : i + len(least)], out=result)
-        for i in range(rest):
-            at = starts + steps * step + i
-            result = np.where(at < len(h), np.minimum(result, h[np.minimum(at, len(h) - 1)]), result)
-        least = result
-    place = np.minimum(np.searchsorted(keys, least), len(keys) - 1)
-    for i in np.flatnonzero(keys[place] == least).tolist():
-        yield int(starts[i]), int(least[i])
+    """``(start, minimum)`` of the windows whose smallest hash is one of ``keys``; a window is whole steps long."""
+    least = h if step == 1 else np.minimum.reduceat(h, np.arange(0, len(h), step))
+    whole = least.copy()
+    for i in range(1, min(window // step, len(least))):
+        # The last windows are shorter: nothing follows them.
+        np.minimum(whole[:-i], least[i:], out=whole[:-i])
+    place = np.flatnonzero(np.logical_or.reduce([whole == k for k in keys]) if len(keys) <= 16 else np.isin(whole, keys))
+    for i in place.tolist():
+        yield i * step, int(whole[i])
 
 
 def find_licenses(documents: DataFrame, notices: list[tuple[str, str]] | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -181,8 +200,8 @@ def find_licenses(documents: DataFrame, notices: list[tuple[str, str]] | None =
         for batch in batches:
             rows = [
                 (doc, name, share)
-                for doc, text in zip(batch.iloc[:, 0].astype(object), batch.iloc[:, 1], strict=True)
-                for name, share in sorted(finder(text).items())
+                for doc, found in zip(batch.iloc[:, 0].astype(object), finder(batch.iloc[:, 1]), strict=True)
+                for name, share in sorted(found.items())
             ]
             yield pd.DataFrame(rows, columns=schema.names)
 

@@ -19,11 +19,14 @@ def _plain(text):
 
 def test_notices_among_other_words():
     rng, finder = random.Random(8), NoticeFinder(NOTICES)
+    texts = []
     for _ in range(400):
         name, notice = rng.choice(NOTICES)
         other = [" ".join(f"w{rng.randrange(900)}" for _ in range(rng.randrange(90))) for _ in range(2)]
         text = f"{other[0]} {notice.upper()} {other[1]}"
-        assert finder(text) == _plain(text) and name in finder(text)
+        assert name in _plain(text)
+        texts += [text, None]
+    assert list(finder(texts)) == [_plain(t) for t in texts]
 
 
 def test_documents_equal_exact_containment(spark, sf001):
