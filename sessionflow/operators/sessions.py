@@ -54,6 +54,7 @@ def session_starts(
     start_hint: str | None = None,
     out: str = "session_start",
     keep_unlabelled: bool = False,
+    with_copies: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``out``: the session start of each row, in the unit of ``time_col``.
 
@@ -70,6 +71,10 @@ def session_starts(
     relabelling uses it to continue a session that began before the rows in
     hand; such rows must be the earliest of their key, and a hint must not be
     later than its row's time.
+
+    ``with_copies`` optionally gives the rows of ``df`` as they were before
+    copies were removed. Copies do not change where a session starts, so the
+    starts are then found without removing them a second time.
     """
     keys = list(keys)
     t = F.col(time_col)
@@ -82,7 +87,8 @@ def session_starts(
         rows = rows.where(present)
 
     hint = F.min(F.col(start_hint)) if start_hint else F.lit(None).cast("long")
-    slots = rows.where(present).groupBy(*keys, _SLOT).agg(F.min(t).alias(_LO), F.max(t).alias(_HI), hint.alias(_HINT))
+    timed = rows if with_copies is None else with_copies.withColumn(_SLOT, F.floor(t / F.lit(width)))
+    slots = timed.where(present).groupBy(*keys, _SLOT).agg(F.min(t).alias(_LO), F.max(t).alias(_HI), hint.alias(_HINT))
     w = Window.partitionBy(*keys).orderBy(_SLOT)
     prev_hi = F.lag(_HI).over(w)
     slots = slots.withColumn(
@@ -115,6 +121,7 @@ def sessionize(
     id_col: str = "session_id",
     keep_start: bool = False,
     keep_unlabelled: bool = False,
+    with_copies: DataFrame | None = None,
 ) -> DataFrame:
     """Label each row with ``session_id = user#product#start`` on whole seconds.
 
@@ -123,7 +130,7 @@ def sessionize(
     new one. Sessions cross midnight freely. Every input row with a user,
     product and time is kept (with ``keep_unlabelled`` also the others, with a
     NULL id); the caller removes duplicate keys beforehand if it wants one row
-    per event.
+    per event, and may pass the rows before that as ``with_copies``.
     """
     s = "_sf_s"
     labelled = session_starts(
@@ -134,6 +141,7 @@ def sessionize(
         start_hint=start_hint,
         out="session_start",
         keep_unlabelled=keep_unlabelled,
+        with_copies=None if with_copies is None else with_copies.withColumn(s, epoch_seconds(ts)),
     )
     k_user, k_product = list(keys)[:2] if len(keys) >= 2 else (keys[0], keys[0])
     labelled = labelled.withColumn(id_col, session_id(k_user, k_product, "session_start"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionflow.functions.columns import epoch_micros, event_date
-from sessionflow.model import BRONZE, GOLD, NATURAL_KEY, SILVER
+from sessionflow.model import BRONZE, GOLD, LAYERS, NATURAL_KEY, SILVER
 from sessionflow.operators import dedupe
 from sessionflow.sources.tables import (
     BATCH_FILES,
@@ -330,3 +330,24 @@ def layer_audit(spark: SparkSession, warehouse: str) -> DataFrame:
         )
         out = row if out is None else out.unionByName(row)
     return out
+
+
+def catalog_columns(spark: SparkSession, database: str = "events_db") -> DataFrame:
+    """Per column of the layer tables in the catalog: its type, whether it partitions the table, and how many rows fill it."""
+    out = None
+    for layer in LAYERS:
+        name = f"events_{layer}"
+        table = spark.table(f"{database}.{name}")
+        partitions = {c.name for c in spark.catalog.listColumns(f"{database}.{name}") if c.isPartition}
+        columns = [
+            F.struct(
+                F.lit(f.name).alias("column_name"),
+                F.lit(f.dataType.simpleString()).alias("data_type"),
+                F.lit(f.name in partitions).alias("partition"),
+                F.count(f.name).alias("filled"),
+            )
+            for f in table.schema.fields
+        ]
+        part = table.agg(F.array(*columns).alias("columns")).select(F.lit(name).alias("table_name"), F.inline("columns"))
+        out = part if out is None else out.unionByName(part)
+    return out

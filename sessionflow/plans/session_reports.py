@@ -39,8 +39,10 @@ def _sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sessionize_actions(spark: SparkSession, data_dir: str, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Every distinct user-action key with its session id; NULL id when a part is NULL."""
-    keys = action_keys(load(spark, data_dir, USAGE_EVENTS))
-    labelled = sessionize(keys, gap_seconds=gap_seconds, keep_unlabelled=True)
+    usage = load(spark, data_dir, USAGE_EVENTS)
+    labelled = sessionize(
+        action_keys(usage), gap_seconds=gap_seconds, keep_unlabelled=True, with_copies=filter_user_actions(usage)
+    )
     return labelled.withColumn("date", F.to_date("timestamp")).select(*NATURAL_KEY, "date", "session_id")
 
 

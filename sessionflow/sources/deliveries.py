@@ -1,7 +1,8 @@
 """Delivered event batches: dated folder scans, whole-folder scans and lineage.
 
-A delivery for day ``D`` is the folder ``<source_dir>/batch_<D>`` holding one or
-more Parquet files with the four source columns. Reads always pass the
+A delivery for day ``D`` is the dataset ``<source_dir>/batch_<D>.parquet``, or the
+folder ``batch_<D>`` with the delivered files. A delivered file may itself be a
+folder of part files, as Spark writes a large one. Reads always pass the
 declared schema, so nothing is inferred from file footers and an empty or
 oddly written file cannot change a column's type.
 """
@@ -16,8 +17,11 @@ from pyspark.errors import AnalysisException
 
 from sessionflow.functions.columns import event_date
 from sessionflow.model import SOURCE_SCHEMA, parse_date
+from sessionflow.sources.tables import USAGE_EVENTS, load
+from sessionflow.sources.workspace import new_work_dir
 
 LINEAGE_FILE = "_source_file"
+_DAY = r"batch_(\d{4}-\d{2}-\d{2})"
 
 
 class MissingDeliveryError(FileNotFoundError):
@@ -28,6 +32,16 @@ def delivery_path(source_dir: str, day) -> str:
     return f"{source_dir.rstrip('/')}/batch_{parse_date(day).isoformat()}"
 
 
+def delivered_file() -> Column:
+    """URI of the delivered file that a scanned row came from, without the part file inside it."""
+    return F.regexp_replace(F.col("_metadata.file_path"), rf"(/{_DAY}/[^/]+)/.*$", "$1")
+
+
+def delivery_day() -> Column:
+    """The delivery day in the path of a scanned row's file."""
+    return F.to_date(F.regexp_extract(F.col("_metadata.file_path"), _DAY, 1))
+
+
 def _scan(spark: SparkSession, path: str) -> DataFrame:
     return (
         spark.read.schema(SOURCE_SCHEMA)
@@ -45,7 +59,7 @@ def read_source_files(spark: SparkSession, source_dir: str, as_of=None) -> DataF
     of the file each row came from.
     """
     day = parse_date(as_of)
-    path = delivery_path(source_dir, day) if day is not None else source_dir.rstrip("/")
+    path = delivery_path(source_dir, day) + "{,.parquet}" if day is not None else source_dir.rstrip("/")
     try:
         df = _scan(spark, path)
         # Only one delivery's files are listed; a folder may hold any number of them.
@@ -56,7 +70,7 @@ def read_source_files(spark: SparkSession, source_dir: str, as_of=None) -> DataF
         raise MissingDeliveryError(f"delivery {day} has no files at {path}") from exc
     if day is not None and not files:
         raise MissingDeliveryError(f"delivery {day} has no files at {path}")
-    return df.withColumn(LINEAGE_FILE, F.col("_metadata.file_path"))
+    return df.withColumn(LINEAGE_FILE, delivered_file())
 
 
 def ingest_time(as_of=None, now: _dt.datetime | None = None) -> Column:
@@ -97,12 +111,43 @@ def read_all_deliveries(spark: SparkSession, source_dir: str, now=None) -> DataF
 
 
 def write_delivery(df: DataFrame, source_dir: str, as_of, mode: str = "errorifexists") -> str:
-    """Write events as the delivery of day ``as_of``; returns the folder written.
+    """Write events as the delivery of day ``as_of``; returns the dataset written.
 
     Timestamps are stored as zone-less microseconds, the source format.
     """
-    path = delivery_path(source_dir, as_of)
+    path = delivery_path(source_dir, as_of) + ".parquet"
     df.select(*[F.col(f.name).cast(f.dataType) for f in SOURCE_SCHEMA.fields]).write.mode(mode).parquet(
         path
     )
     return path
+
+
+def write_deliveries(events: DataFrame, source_dir: str, day_col: str = "batch_date") -> None:
+    """Write each delivery day of ``events`` as its own dataset; a day written again is replaced.
+
+    The events are dealt out by day once, so that writing a day reads its own
+    rows only. An event without a delivery day is an error.
+    """
+    spark = events.sparkSession
+    dealt = new_work_dir(spark, "dealt-deliveries")
+    events.hint("rebalance", day_col).write.partitionBy(day_col).parquet(dealt)
+    by_day = spark.read.schema(events.schema).parquet(dealt)
+    # A calendar-sized list.
+    days = [r[0] for r in by_day.select(day_col).distinct().collect()]
+    if None in days:
+        raise ValueError(f"events without a {day_col} belong to no delivery")
+    for day in days:
+        write_delivery(by_day.where(F.col(day_col) == F.lit(day)), source_dir, day, mode="overwrite")
+
+
+def written_deliveries(spark: SparkSession, data_dir: str, source_dir: str | None = None) -> DataFrame:
+    """Write all delivered events as daily datasets and return those read back, with their day.
+
+    They go to ``source_dir``, or else to a new scratch folder.
+    """
+    source_dir = source_dir or new_work_dir(spark, "deliveries")
+    write_deliveries(load(spark, data_dir, USAGE_EVENTS), source_dir)
+    return _scan(spark, source_dir).select(*SOURCE_SCHEMA.fieldNames(), delivery_day().alias("batch_date"))
+
+
+WRITTEN_DELIVERIES_SQL = "SELECT user_id, event_id, timestamp, product_code, batch_date FROM usage_events"
