@@ -1,7 +1,9 @@
 """Score documents for toxicity with a classifier that does not react to group names.
 
 A sparse logistic model over the words of a document and their beginnings, so
-inflected and compounded insults count as well. A classifier trained on labels
+inflected and compounded insults count as well. A beginning that several
+different words share counts once more: an insult that is varied stands out
+from an ordinary word that happens to begin alike. A classifier trained on labels
 alone learns that names of groups of people are suspicious, because insults
 often stand beside them. Therefore every labelled text that names a group gets
 a counterfactual copy that names another group instead, and training penalises
@@ -15,7 +17,7 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -36,14 +38,16 @@ GROUP_NAMES = (
     "americans latinos arabs germans frenchmen spaniards elderly teenagers"
 ).split()
 _HASH_BITS = 20
+# What this is added to stands for a feature that two or more different words of a text have.
+_SHARED = 1 << _HASH_BITS
 _WORD = re.compile(r"\w+")
 _BEGINNINGS = range(3, 8)
 _REMEMBERED = 300_000
 
 
 def word_features(word: str) -> tuple[int, ...]:
-    """Hashes of a lower-case word and of its beginnings."""
-    parts = ["=" + word, *(word[:n] for n in _BEGINNINGS if n <= len(word))]
+    """Hashes of a lower-case word and of its beginnings, each shorter than the word."""
+    parts = ["=" + word, *(word[:n] for n in _BEGINNINGS if n < len(word))]
     return tuple(zlib.crc32(p.encode("utf-8", "surrogatepass")) >> (32 - _HASH_BITS) for p in parts)
 
 
@@ -61,6 +65,15 @@ class _Remembered(dict):
         return value
 
 
+def text_features(words: Iterable[str], features_of: Callable[[str], tuple[int, ...]] = word_features) -> set[int]:
+    """Features of a text's different words, and those that several of the words share."""
+    found, shared = set(), set()
+    for features in filter(None, map(features_of, words)):
+        shared.update(found.intersection(features))
+        found.update(features)
+    return found | {f + _SHARED for f in shared}
+
+
 def swap_groups(words: set[str]) -> set[str] | None:
     """The words with every group name replaced by another one; None without any."""
     named = sorted(words & set(GROUP_NAMES))
@@ -80,12 +93,11 @@ class ToxicityModel:
     def scorer(self):
         """Text -> score."""
         weights = self.weights
-        active = _Remembered(lambda w: tuple(f for f in word_features(w) if f in weights))
+        active = _Remembered(lambda w: tuple(f for f in word_features(w) if f in weights or f + _SHARED in weights))
 
         def score(text: str | None) -> float:
             words = set(_WORD.findall((text or "").lower()))
-            present = set().union(*filter(None, map(active.__getitem__, words)))
-            z = self.bias + sum(map(weights.__getitem__, sorted(present)))
+            z = self.bias + sum(weights.get(f, 0.0) for f in sorted(text_features(words, active.__getitem__)))
             return float(1 / (1 + np.exp(-np.clip(z, -60, 60))))
 
         return score
@@ -107,7 +119,7 @@ def _labelled_features(documents: DataFrame, labels: DataFrame, limit: int, id_c
         def packed(words: set[str] | None) -> bytes | None:
             if words is None:
                 return None
-            return np.array(sorted(set().union(*map(of.__getitem__, words))), dtype="<u4").tobytes()
+            return np.array(sorted(text_features(words, of.__getitem__)), dtype="<u4").tobytes()
 
         for batch in batches:
             words = [set(_WORD.findall((t.as_py() or "").lower())) for t in batch.column(1)]
@@ -138,7 +150,7 @@ class _Rows:
 def _descend(examples: pd.DataFrame, chosen: np.ndarray, swap_penalty: float, sparsity: float, rounds: int) -> tuple[np.ndarray, float]:
     """Weights of the ``chosen`` features and the bias, by accelerated proximal gradient steps."""
     toxic = examples["toxic"].to_numpy(float)
-    column_of = np.full(1 << _HASH_BITS, -1)
+    column_of = np.full(2 * _SHARED, -1)
     column_of[chosen] = np.arange(len(chosen))
     x = _Rows(list(examples["features"]), column_of)
     named = examples["swapped"].notna()
@@ -187,7 +199,7 @@ def fit_toxicity(
     toxic = examples["toxic"].to_numpy(float)
     if len(toxic) == 0 or toxic.min() == toxic.max():
         return ToxicityModel(60.0 if len(toxic) and toxic[0] else -60.0, {})
-    counts = [np.zeros(1 << _HASH_BITS), np.zeros(1 << _HASH_BITS)]
+    counts = [np.zeros(2 * _SHARED), np.zeros(2 * _SHARED)]
     for label, packed in zip(toxic, examples["features"], strict=True):
         counts[int(label)][np.frombuffer(packed, "<u4")] += 1
     share = counts[1] / toxic.sum() - counts[0] / (len(toxic) - toxic.sum())

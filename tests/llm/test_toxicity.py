@@ -6,6 +6,7 @@ import pytest
 from sessionflow.llm.toxicity import (
     fit_toxicity,
     swap_groups,
+    text_features,
     toxicity_of_documents,
     train_toxicity,
     with_toxicity,
@@ -66,6 +67,13 @@ def test_swap_groups():
     assert "women" not in swapped and len(swapped) == 2
 
 
+def test_beginnings_that_words_share():
+    one, two = text_features({"blockheads", "w1"}), text_features({"blockheads", "blockheaded", "w1"})
+    assert one < two
+    # "blo" to "blockhe" are in both words, and count once more.
+    assert len([f for f in two if f >= 1 << 20]) == 5 and max(one) < 1 << 20
+
+
 def test_held_out_accuracy(spark, data_root):
     folder = f"{data_root}/sf0.1"
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic").toPandas()
@@ -73,4 +81,4 @@ def test_held_out_accuracy(spark, data_root):
     both = pd.merge(labels, scored[scored["held_out"]], on="doc_id")
     hits = both[both["toxic"] == 1]["predicted"]
     assert len(scored) == spark.read.parquet(f"{folder}/documents.parquet").count()
-    assert hits.mean() > 0.75 and both[both["toxic"] == 0]["predicted"].mean() < 0.02
+    assert hits.mean() > 0.85 and both[both["toxic"] == 0]["predicted"].mean() < 0.005
