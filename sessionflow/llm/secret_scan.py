@@ -130,7 +130,13 @@ def unknown_strings(text: str, known: list[tuple[str, int, int]]) -> list[tuple[
     if not _has_long_word(text):
         return []
     spans = [m.span() for m in _LONG.finditer(text)]
-    free = [(a, b) for a, b in spans if not any(a < end and start < b for _, start, end in known)]
+    free, covered, passed = [], 0, 0
+    for a, b in spans:
+        while passed < len(known) and known[passed][1] < b:
+            covered = max(covered, known[passed][2])
+            passed += 1
+        if covered <= a:
+            free.append((a, b))
     return [(a, b, text_p_value(text[a:b].rstrip("="))) for a, b in free]
 
 

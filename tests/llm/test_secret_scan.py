@@ -3,7 +3,7 @@ import random
 import re
 import string
 
-from sessionflow.llm.secret_scan import document_secrets, find_secrets, known_secrets, redact_secrets, text_p_value
+from sessionflow.llm.secret_scan import document_secrets, find_secrets, known_secrets, redact_secrets, text_p_value, unknown_strings
 
 # All credentials here are made up for the test.
 ASSIGN = r"""([Pp][Aa][Ss][Ss][Ww][Oo][Rr][Dd]|[Pp][Aa][Ss][Ss][Ww][Dd]|[Ss][Ee][Cc][Rr][Ee][Tt]|[Tt][Oo][Kk][Ee][Nn]|[Aa][Pp][Ii]_?[Kk][Ee][Yy])["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -49,6 +49,17 @@ def test_random_strings_are_told_from_words():
     assert all(text_p_value(w) > 1e-3 for w in words)
 
 
+def test_long_strings_beside_known_forms():
+    rng = random.Random(8)
+    parts = ["password=", "0a1b2c3d4e5f6a7b8c9d0e1f2a3b", "AKIA" + "Q7" * 9, "Zy3" * 8, "word", " ", " ", "+"]
+    for _ in range(500):
+        text = "".join(rng.choices(parts, k=rng.randint(1, 12)))
+        known = known_secrets(text)
+        long = [m.span() for m in re.finditer("[A-Za-z0-9+/_-]{20,}=*", text)]
+        want = [(a, b) for a, b in long if not any(a < end and start < b for _, start, end in known)]
+        assert [s[:2] for s in unknown_strings(text, known)] == want
+
+
 def test_odd_rows_and_redaction(spark):
     rng = random.Random(6)
     key = "".join(rng.choices(string.ascii_letters + string.digits, k=48))
