@@ -233,30 +233,34 @@ def consecutive_gaps(
     ts: str = "timestamp",
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
 ) -> DataFrame:
-    """Gap in whole seconds between each row and the previous row of its key.
+    """``(gap_seconds, pairs)``: gaps in whole seconds between each row and the previous row of its key.
 
     Rows are ordered by whole epoch seconds; equal seconds give a gap of 0. The
-    first row of a key has no gap and is left out. Computed per time bucket plus
-    a per-bucket boundary pass, so a busy key does not end up in one task.
+    first row of a key has no gap. A gap may be listed several times, so add up
+    ``pairs``. Rows are counted per second first, so a task orders at most
+    ``bucket_seconds`` rows of a key together, however busy it is; another pass
+    over one row per bucket finds the gaps between buckets.
     """
     keys = list(keys)
     s = "_sf_s"
     bucket = "_sf_bucket"
-    base = df.select(*keys, epoch_seconds(ts).alias(s)).withColumn(
-        bucket, F.floor(F.col(s) / F.lit(bucket_seconds))
+    seconds = (
+        df.select(*keys, epoch_seconds(ts).alias(s))
+        .groupBy(*keys, s)
+        .agg(F.count(F.lit(1)).alias("_sf_rows"))
+        .withColumn(bucket, F.floor(F.col(s) / F.lit(bucket_seconds)))
     )
     w = Window.partitionBy(*keys, bucket).orderBy(s)
+    since = F.struct(F.col("_sf_gap").alias("gap_seconds"), F.lit(1).cast("long").alias("pairs"))
+    same = F.struct(F.lit(0).cast("long").alias("gap_seconds"), (F.col("_sf_rows") - 1).alias("pairs"))
     inner = (
-        base.withColumn("gap_seconds", F.col(s) - F.lag(s).over(w))
-        .where(F.col("gap_seconds").isNotNull())
-        .select("gap_seconds")
+        seconds.withColumn("_sf_gap", F.col(s) - F.lag(s).over(w))
+        .select(F.inline(F.array(since, same)))
+        .where("gap_seconds is not null and pairs > 0")
     )
-    edges = base.groupBy(*keys, bucket).agg(F.min(s).alias("_lo"), F.max(s).alias("_hi"))
+    edges = seconds.groupBy(*keys, bucket).agg(F.min(s).alias("_lo"), F.max(s).alias("_hi"))
     wk = Window.partitionBy(*keys).orderBy(bucket)
-    across = (
-        edges.withColumn("gap_seconds", F.col("_lo") - F.lag("_hi").over(wk))
-        .where(F.col("gap_seconds").isNotNull())
-        .select("gap_seconds")
-    )
+    across = edges.select(
+        (F.col("_lo") - F.lag("_hi").over(wk)).alias("gap_seconds"), F.lit(1).cast("long").alias("pairs")
+    ).where("gap_seconds is not null")
     return inner.unionByName(across)
-

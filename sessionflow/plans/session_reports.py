@@ -126,7 +126,7 @@ def top_users_by_sessions(spark: SparkSession, data_dir: str, k: int = 10) -> Da
 def gap_histogram(keys: DataFrame, max_gap: int = 600, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Gaps 0..max_gap between consecutive distinct keys, with whether they continue a session."""
     gaps = consecutive_gaps(keys).where(F.col("gap_seconds").between(0, max_gap))
-    return gaps.groupBy("gap_seconds").agg(F.count(F.lit(1)).alias("pairs")).withColumn(
+    return gaps.groupBy("gap_seconds").agg(F.sum("pairs").alias("pairs")).withColumn(
         "continues", F.col("gap_seconds") <= F.lit(gap_seconds)
     ).select(F.col("gap_seconds").cast("long"), "pairs", "continues")
 

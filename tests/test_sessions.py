@@ -1,6 +1,7 @@
 """Session labelling: hand-written boundary cases and agreement with a plain model."""
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -9,7 +10,7 @@ from hypothesis import strategies as st
 from helpers import events, python_sessions
 from sessionflow.operators.dedupe import distinct_by_key
 from sessionflow.operators.filters import filter_user_actions
-from sessionflow.operators.sessions import exact_time_windows, rows_without_session, session_starts, sessionize
+from sessionflow.operators.sessions import consecutive_gaps, exact_time_windows, rows_without_session, session_starts, sessionize
 
 # Made-up users and products for the boundary cases.
 CASE_A = [
@@ -125,3 +126,20 @@ def test_distinct_by_key_keeps_earliest_lineage(spark):
         for r in distinct_by_key(df, order=("_ingest_date", "_source_file")).collect()
     )
     assert out == [("", dt.date(2024, 1, 2), "f1"), ("u", dt.date(2024, 1, 1), "f3")]
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=rows_strategy, bucket=st.sampled_from([1, 60, 3600]))
+def test_gaps_equal_a_plain_pass(spark, rows, bucket):
+    base = dt.datetime(1970, 1, 1)
+    df = spark.createDataFrame(
+        [(u, p, base + dt.timedelta(seconds=t // 10)) for u, p, t in rows], "user_id string, product_code string, timestamp timestamp_ntz"
+    )
+    expected = Counter()
+    for key in {r[:2] for r in rows}:
+        times = sorted(t // 10 for u, p, t in rows if (u, p) == key)
+        expected.update(b - a for a, b in zip(times, times[1:], strict=False))
+    got = Counter()
+    for r in consecutive_gaps(df, bucket_seconds=bucket).collect():
+        got[r.gap_seconds] += r.pairs
+    assert got == expected
