@@ -6,7 +6,8 @@ notice's shingles decides. Notices differ in length from one shingle to whole
 paragraphs, so each length class has its own windows: a notice is never a
 small part of the window around it, and :func:`bands_for` sets the number of
 bands so that a notice whose shingles are present to 80 per cent is looked up
-with a probability of at least 99.9 per cent.
+with a probability of at least 99.9 per cent. A notice shorter than a shingle
+is one run of words of its own length, which has to occur as it is.
 """
 
 from __future__ import annotations
@@ -33,8 +34,9 @@ _REMEMBERED = 300_000
 _AT_ONCE = 1 << 16
 _TEXTS_AT_ONCE = 200
 
-# Licences by SPDX identifier, with wordings in which texts declare them.
+# Licences by SPDX identifier, where they have one, with wordings in which texts declare them.
 NOTICES = [
+    ("All-Rights-Reserved", "All rights reserved."),
     ("MIT", "Released under the MIT License."),
     ("MIT", "This project is licensed under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
@@ -51,6 +53,7 @@ NOTICES = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
 ]
+NOTICES += [(name, f"SPDX-License-Identifier: {name}") for name in dict(NOTICES) if name != "All-Rights-Reserved"]
 
 
 class _WordHashes(dict):
@@ -69,15 +72,17 @@ def _mixed(x: np.ndarray, salt: int) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def shingles(text: str | None, words: _WordHashes) -> np.ndarray:
-    """Hashes of all runs of five words, in order; fewer words have none."""
+def word_hashes(text: str | None, words: _WordHashes) -> np.ndarray:
+    """Hashes of the words of a text, in order."""
     tokens = _WORD.findall((text or "").lower())
-    n = len(tokens) - SHINGLE_WORDS + 1
-    if n < 1:
-        return np.zeros(0, np.uint64)
-    h = np.fromiter(map(words.__getitem__, tokens), np.uint64, len(tokens))
+    return np.fromiter(map(words.__getitem__, tokens), np.uint64, len(tokens))
+
+
+def runs(h: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of all runs of ``size`` words, in order; fewer words have none."""
+    n = max(0, len(h) - size + 1)
     out = h[:n].copy()
-    for i in range(1, SHINGLE_WORDS):
+    for i in range(1, size):
         out = out * np.uint64(0x100000001B3) + h[i : i + n]
     return out
 
@@ -94,15 +99,20 @@ def bands_for(least: int, window: int) -> int:
 
 
 class NoticeFinder:
-    """Looks for ``(name, text)`` notices; those under five words cannot be found."""
+    """Looks for ``(name, text)`` notices; one without any word is never found."""
 
     def __init__(self, notices: list[tuple[str, str]]):
         self.words = _WordHashes()
         self.names, self.members = [], []
         classes: dict[int, list[int]] = defaultdict(list)
+        # Number of words -> hash of the whole notice -> names, for notices shorter than a shingle.
+        self.short: dict[int, dict[int, list[str]]] = defaultdict(lambda: defaultdict(list))
         for name, text in notices:
-            own = np.unique(shingles(text, self.words))
-            if len(own):
+            h = word_hashes(text, self.words)
+            own = np.unique(runs(h, SHINGLE_WORDS))
+            if 0 < len(h) < SHINGLE_WORDS:
+                self.short[len(h)][int(runs(h, len(h))[0])].append(name)
+            elif len(own):
                 size = 1 << (len(own) - 1).bit_length()
                 classes[size].append(len(self.names))
                 self.names.append(name)
@@ -123,13 +133,13 @@ class NoticeFinder:
     def __call__(self, texts: Iterable[str | None]) -> Iterator[dict[str, float]]:
         """For each text, licence -> largest containment of one of its notices, where that is 80 per cent or more.
 
-        Texts are read as one long row of shingles, which takes few array
+        Texts are read as one long row of words, which takes few array
         operations. A window may reach into the next text; that leaves the
         similarity bound as it is, and containment is counted within one text.
         """
         waiting: list[np.ndarray] = []
         for text in texts:
-            waiting.append(shingles(text, self.words))
+            waiting.append(word_hashes(text, self.words))
             if len(waiting[-1]) >= _AT_ONCE or len(waiting) >= _TEXTS_AT_ONCE:
                 yield from self._found(waiting)
                 waiting = []
@@ -137,8 +147,13 @@ class NoticeFinder:
 
     def _found(self, rows: list[np.ndarray]) -> list[dict[str, float]]:
         found: list[dict[str, float]] = [{} for _ in rows]
-        own = np.concatenate([*rows, np.zeros(0, np.uint64)])
-        text_of = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
+        h = np.concatenate([*rows, np.zeros(0, np.uint64)])
+        text_of_word = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
+        for size, names in self.short.items():
+            own, text_of = _runs_within_texts(h, text_of_word, size)
+            for i in _places_of(own, np.array(list(names), np.uint64)).tolist():
+                found[text_of[i]].update(dict.fromkeys(names[int(own[i])], 1.0))
+        own, text_of = _runs_within_texts(h, text_of_word, SHINGLE_WORDS)
         overlap = max((window for _, window, _ in self.classes), default=1)
         for start in range(0, len(own), _AT_ONCE):
             part = slice(start, start + _AT_ONCE + overlap)
@@ -167,6 +182,17 @@ class NoticeFinder:
                 found[text][name] = max(found[text].get(name, 0.0), inside)
 
 
+def _runs_within_texts(h: np.ndarray, text_of_word: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Runs of ``size`` words that do not reach into the next text, and the text of each."""
+    own = runs(h, size)
+    within = text_of_word[: len(own)] == text_of_word[size - 1 :][: len(own)]
+    return own[within], text_of_word[: len(own)][within]
+
+
+def _places_of(h: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.logical_or.reduce([h == k for k in keys]) if len(keys) <= 16 else np.isin(h, keys))
+
+
 def _windows_with(h: np.ndarray, step: int, window: int, keys: np.ndarray) -> Iterator[tuple[int, int]]:
     """``(start, minimum)`` of the windows whose smallest hash is one of ``keys``; a window is whole steps long."""
     least = h if step == 1 else np.minimum.reduceat(h, np.arange(0, len(h), step))
@@ -174,8 +200,7 @@ def _windows_with(h: np.ndarray, step: int, window: int, keys: np.ndarray) -> It
     for i in range(1, min(window // step, len(least))):
         # The last windows are shorter: nothing follows them.
         np.minimum(whole[:-i], least[i:], out=whole[:-i])
-    place = np.flatnonzero(np.logical_or.reduce([whole == k for k in keys]) if len(keys) <= 16 else np.isin(whole, keys))
-    for i in place.tolist():
+    for i in _places_of(whole, keys).tolist():
         yield i * step, int(whole[i])
 
 

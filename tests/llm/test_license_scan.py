@@ -5,13 +5,18 @@ from sessionflow.llm.license_scan import NOTICES, NoticeFinder, document_license
 
 
 def _plain(text):
-    def parts(t):
-        w = re.findall(r"[^\W_]+", (t or "").lower())
-        return {tuple(w[i : i + 5]) for i in range(len(w) - 4)}
+    def words(t):
+        return re.findall(r"[^\W_]+", (t or "").lower())
 
-    own, found = parts(text), {}
+    def parts(w, size):
+        return {tuple(w[i : i + size]) for i in range(len(w) - size + 1)}
+
+    all_words, found = words(text), {}
+    own = {size: parts(all_words, size) for size in range(1, 6)}
     for name, notice in NOTICES:
-        share = len(parts(notice) & own) / len(parts(notice))
+        size = min(5, len(words(notice)))
+        wanted = parts(words(notice), size)
+        share = len(wanted & own[size]) / len(wanted)
         if share >= 0.8:
             found[name] = max(found.get(name, 0), share)
     return found
@@ -35,9 +40,15 @@ def test_documents_equal_exact_containment(spark, sf001):
     assert want and {(r[0], r[1]) for r in document_licenses(spark, sf001).collect()} == want
 
 
+def test_notices_shorter_than_a_shingle(spark):
+    texts = ["All rights reserved.", "some words\nALL RIGHTS RESERVED", "all rights", "reserved.", "# SPDX-License-Identifier: MIT", None, "all rights are reserved"]
+    got = find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted(map(tuple, got)) == [(0, "All-Rights-Reserved", 1.0), (1, "All-Rights-Reserved", 1.0), (4, "MIT", 1.0)]
+
+
 def test_odd_rows(spark):
-    notice = NOTICES[0][1]
-    rows = [(1, None), (2, ""), (3, notice), (3, notice), (None, "x " * 300_000 + notice), (4, "four words are here"), (5, NOTICES[2][1].replace("hereby", ""))]
+    notice, long_notice = (next(t for name, t in NOTICES if name == "MIT" and t.startswith(start)) for start in ("Released", "Permission"))
+    rows = [(1, None), (2, ""), (3, notice), (3, notice), (None, "x " * 300_000 + notice), (4, "four words are here"), (5, long_notice.replace("hereby", ""))]
     docs = spark.createDataFrame([(i, t, "mine") for i, t in rows], "doc_id long, text string, license string")
     got = sorted(((r[0], r[1]) for r in find_licenses(docs).collect()), key=str)
     assert got == sorted([(3, "MIT"), (3, "MIT"), (None, "MIT"), (5, "MIT")], key=str)
