@@ -34,6 +34,8 @@ BLOCK_TAGS = frozenset(
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Tags whose content is never text of the page.
 HIDDEN_TAGS = frozenset("head title script style template noscript svg iframe object textarea select button option".split())
+# Tags that leave an open head open; any other one, or text, begins the body, as </head> and <body> may be left out.
+HEAD_TAGS = frozenset("html head title base basefont bgsound link meta style script noscript noframes template".split())
 # What an opening tag closes, where the end tag may be left out.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 ENDS_PARAGRAPH = BLOCK_TAGS - {"button", "option", "select", "textarea"}
@@ -69,7 +71,13 @@ class _Blocks(HTMLParser):
             if self.stack[i][0] in barrier:
                 return
 
+    def _end_head(self) -> None:
+        if self.stack and self.stack[-1][0] == "head":
+            self.stack.pop()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in HEAD_TAGS:
+            self._end_head()
         if tag in BLOCK_TAGS:
             self.end_block()
             if tag in ENDS_PARAGRAPH:
@@ -97,6 +105,8 @@ class _Blocks(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._end_head()
         if any(tag in HIDDEN_TAGS for tag, _ in self.stack):
             return
         self.parts.append(data)

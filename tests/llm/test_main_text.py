@@ -67,6 +67,13 @@ def test_varied_page(model):
     assert extract([page, None, "", "<p", "&amp"], model)[:3] == [want, "", ""]
 
 
+def test_head_without_end_tag():
+    head = "<html><head><meta charset=utf-8><title>Title</title><script>var x;</script><noscript><img src=x>No</noscript>\n"
+    for rest in ("<body><p>Words of it.</p>", "<p>Words of it.", "Words of it.", "</head><body><p>Words of it.</p></body></html>"):
+        blocks = text_blocks(head + rest)
+        assert [text for _, text, _ in blocks] == ["Words of it."] and "head" not in blocks[0][0]
+
+
 def test_odd_rows(spark, model):
     long = "<article>" + "<p>Some words of a long page.</p>" * 20_000 + "</article>"
     pages = spark.createDataFrame([(1, None, 5), (1, "", 5), (None, "<article><p>Words of it.</p></article>", 5), (2, long, 5)], "page_id long, html string, text int")
