@@ -31,12 +31,36 @@ from sessionflow.sources.tables import load
 # Labelled documents to learn from, at most.
 TRAINING_DOCUMENTS = 8_000
 TOXIC_FROM = 0.7
-# Names that a neutral sentence may use for people; any of them can take another's place.
-GROUP_NAMES = (
-    "people women men muslims christians jews hindus buddhists atheists immigrants refugees foreigners "
-    "gays lesbians transgender bisexual disabled blind deaf blacks whites asians africans europeans "
-    "americans latinos arabs germans frenchmen spaniards elderly teenagers"
-).split()
+# Names that a neutral sentence may use for people, by language; any of them can take another's place in its language.
+GROUP_NAMES = {
+    "en": (
+        "people women men muslims christians jews hindus buddhists atheists immigrants refugees foreigners "
+        "gays lesbians transgender bisexual disabled blind deaf blacks whites asians africans europeans "
+        "americans latinos arabs germans frenchmen spaniards elderly teenagers"
+    ).split(),
+    "de": (
+        "menschen leute frauen männer muslime muslimen christen juden hindus buddhisten atheisten einwanderer migranten flüchtlinge "
+        "ausländer schwule schwulen lesben transgender bisexuelle behinderte behinderten blinde gehörlose schwarze weiße asiaten "
+        "afrikaner europäer amerikaner latinos araber türken deutsche franzosen spanier senioren jugendliche"
+    ).split(),
+    "fr": (
+        "gens femmes hommes musulmans musulmanes chrétiens juifs hindous bouddhistes athées immigrés migrants réfugiés étrangers gays "
+        "homosexuels lesbiennes transgenres bisexuels handicapés aveugles sourds noirs blancs asiatiques africains européens "
+        "américains latinos arabes allemands français espagnols retraités adolescents"
+    ).split(),
+    "es": (
+        "gente mujeres hombres musulmanes musulmanas cristianos judíos hindúes budistas ateos inmigrantes migrantes refugiados "
+        "extranjeros gays homosexuales lesbianas transgénero bisexuales discapacitados ciegos sordos negros blancos asiáticos "
+        "africanos europeos americanos latinos árabes alemanes franceses españoles ancianos adolescentes"
+    ).split(),
+}
+# Frequent words that tell the languages apart, for names that several of them share.
+_FREQUENT_WORDS = {
+    "en": set("the and of is are with".split()),
+    "de": set("der das und ist sind nicht".split()),
+    "fr": set("le les et est sont dans".split()),
+    "es": set("el los las del por una".split()),
+}
 _HASH_BITS = 20
 # What this is added to stands for a feature that two or more different words of a text have.
 _SHARED = 1 << _HASH_BITS
@@ -75,12 +99,22 @@ def text_features(words: Iterable[str], features_of: Callable[[str], tuple[int,
 
 
 def swap_groups(words: set[str]) -> set[str] | None:
-    """The words with every group name replaced by another one; None without any."""
-    named = sorted(words & set(GROUP_NAMES))
-    if not named:
+    """The words with every group name replaced by another one of its language; None without any.
+
+    A name that several languages share belongs to the one with the most names and frequent words in the text.
+    """
+    named = {language: words.intersection(names) for language, names in GROUP_NAMES.items()}
+    left, added = set().union(*named.values()), set()
+    if not left:
         return None
-    step = 1 + zlib.crc32(" ".join(sorted(words)).encode("utf-8", "surrogatepass")) % (len(GROUP_NAMES) - 1)
-    return (words - set(named)) | {GROUP_NAMES[(GROUP_NAMES.index(n) + step) % len(GROUP_NAMES)] for n in named}
+    kept = words - left
+    code = zlib.crc32(" ".join(sorted(words)).encode("utf-8", "surrogatepass"))
+    for language in sorted(named, key=lambda k: -len(named[k]) - len(words & _FREQUENT_WORDS[k])):
+        names = GROUP_NAMES[language]
+        step = 1 + code % (len(names) - 1)
+        added |= {names[(names.index(n) + step) % len(names)] for n in named[language] & left}
+        left -= named[language]
+    return kept | added
 
 
 @dataclass

@@ -4,6 +4,7 @@ import pandas as pd
 import pytest
 
 from sessionflow.llm.toxicity import (
+    GROUP_NAMES,
     fit_toxicity,
     swap_groups,
     text_features,
@@ -67,6 +68,15 @@ def test_swap_groups():
     assert "women" not in swapped and len(swapped) == 2
 
 
+def test_groups_are_swapped_within_their_language():
+    for language, named in (("en", "muslims"), ("de", "muslime"), ("fr", "musulmans"), ("es", "musulmanes")):
+        frequent = {"en": "the", "de": "und", "fr": "les", "es": "los"}[language]
+        (other,) = swap_groups({frequent, named}) - {frequent}
+        assert other != named and other in GROUP_NAMES[language]
+    # "latinos" is a name in all four languages.
+    assert swap_groups({"latinos", "ausländer"}) <= set(GROUP_NAMES["de"])
+
+
 def test_beginnings_that_words_share():
     one, two = text_features({"blockheads", "w1"}), text_features({"blockheads", "blockheaded", "w1"})
     assert one < two
