@@ -62,6 +62,10 @@ def key_struct(keys: Iterable[str] = NATURAL_KEY) -> Column:
     return F.struct(*[F.col(k) for k in keys])
 
 
+# A pseudonymous user: the SHA-256 of a number in lower-case hexadecimal.
+USER_ID_PATTERN = r"\A[0-9a-f]{64}\z"
+
+
 def rule_no_time(ts="timestamp") -> Column:
     return col_of(ts).isNull()
 

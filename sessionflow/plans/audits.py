@@ -211,13 +211,13 @@ SELECT 'session_events', (SELECT count(*) FROM session_events),
 """
 
 DISTINCT_SESSION_COUNT_SQL = """
-SELECT count(DISTINCT user_session_id) AS sessions, count(*) AS rows FROM session_events
+SELECT count(DISTINCT session_id) AS sessions, count(*) AS rows FROM session_events
 """
 
 DISTINCT_KEY_COUNT_SQL = """
 WITH k AS (
   SELECT user_id, event_id, timestamp, product_code, count(*) AS n,
-         count(DISTINCT user_session_id) AS ids
+         count(DISTINCT session_id) AS ids
   FROM session_events GROUP BY ALL)
 SELECT sum(n) AS rows, count(*) AS distinct_keys,
        count(*) FILTER (WHERE ids >= 2) AS keys_with_several_ids FROM k

@@ -43,7 +43,7 @@ from sessionflow.operators.filters import filter_arrival_day, filter_date_range,
 from sessionflow.operators.merge import rows_absent_from
 from sessionflow.operators.sessions import rows_without_session, sessionize
 from sessionflow.sources import tables
-from sessionflow.sources.deliveries import read_all_deliveries, read_delivery
+from sessionflow.sources.deliveries import ingest_time, read_all_deliveries, read_delivery
 
 REPLACE = "replace"
 INSERT_ONLY = "insert_only"
@@ -73,8 +73,9 @@ def ingest(
     unless explicit bounds are given; ``_ingest_ts`` is midnight of ``as_of``.
     Without ``as_of`` every delivery folder is scanned recursively, only the
     bounds that are given apply, and ``_ingest_ts`` is the load instant.
-    Copies inside one run all stay; a rerun adds nothing. A rerun of a delivery
-    over its default window also repairs a write that was cut off half-way.
+    Copies inside one run all stay; a rerun adds nothing. Rows are only ever
+    added: a rerun of a delivery also completes a write that was cut off
+    half-way, by adding as many copies of each row as are still missing.
     """
     win = _window(start, end, as_of, lateness_days)
     if win.as_of is not None:
@@ -83,13 +84,14 @@ def ingest(
         batch = read_all_deliveries(spark, source_dir, now)
     batch = filter_date_range(batch, win.start, win.end)
     target = filter_date_range(tables.read_table(spark, BRONZE, warehouse), win.start, win.end)
-    if win.as_of is not None and win == RunWindow.for_delivery(win.as_of, lateness_days):
-        # The whole delivery is at hand, so its arrival day is written anew: what an
-        # interrupted write left there goes, and copies inside the delivery all stay.
-        others = target.where(F.col("_ingest_date") != F.lit(win.as_of))
-        tables.overwrite_partitions(rows_absent_from(batch, others, NATURAL_KEY, null_safe), BRONZE, warehouse)
-    else:
+    if win.as_of is None:
         tables.append(rows_absent_from(batch, target, NATURAL_KEY, null_safe), BRONZE, warehouse)
+        return
+    # What this delivery has written before carries its midnight as load time. It counts row
+    # by row, so that copies inside the delivery all stay; everything else counts by key.
+    own = (F.col("_ingest_date") == F.lit(win.as_of)) & (F.col("_ingest_ts") == ingest_time(win.as_of))
+    absent = rows_absent_from(batch, target.where(~own), NATURAL_KEY, null_safe)
+    tables.append(absent.exceptAll(target.where(own).select(*absent.columns)), BRONZE, warehouse)
 
 
 def bronze_to_silver(

@@ -45,28 +45,32 @@ SESSION_EVENTS_SCHEMA = T.StructType(
         T.StructField("timestamp", T.TimestampNTZType()),
         T.StructField("product_code", T.StringType()),
         T.StructField("date", T.DateType()),
-        T.StructField("user_session_id", T.StringType()),
+        T.StructField("session_id", T.StringType()),
         T.StructField("_source_file", T.StringType()),
         T.StructField("_ingest_ts", T.TimestampType()),
         T.StructField("_ingest_date", T.StringType()),
     ]
 )
-_KNOWN = {
-    USAGE_EVENTS: USAGE_EVENTS_SCHEMA,
-    BATCH_FILES: BATCH_FILES_SCHEMA,
-    SESSION_EVENTS: SESSION_EVENTS_SCHEMA,
-}
+_KNOWN = {USAGE_EVENTS: USAGE_EVENTS_SCHEMA, BATCH_FILES: BATCH_FILES_SCHEMA}
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, with its declared schema when one is known."""
+    """Read ``<data_dir>/<name>.parquet``, with its declared schema when one is known.
+
+    The older labelled table is read by the position of its columns, since its
+    writer had another name for the session id.
+    """
     path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    if name == SESSION_EVENTS:
+        table = spark.read.parquet(path)
+        found, wanted = ([f.dataType for f in s.fields] for s in (table.schema, SESSION_EVENTS_SCHEMA))
+        if found != wanted:
+            raise ValueError(f"{path} has columns of types {found}, not {wanted}")
+        return table.toDF(*SESSION_EVENTS_SCHEMA.fieldNames())
     reader = spark.read
     if name in _KNOWN:
         reader = reader.schema(_KNOWN[name])
-    table = reader.parquet(path)
-    # The older loader's name for what is called session_id everywhere else.
-    return table.withColumnRenamed("user_session_id", "session_id") if name == SESSION_EVENTS else table
+    return reader.parquet(path)
 
 
 def _nullable(schema: T.StructType) -> T.StructType:

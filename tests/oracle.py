@@ -8,14 +8,18 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ("usage_events", "batch_files", "session_events", "events")
+from sessionflow.sources.tables import SESSION_EVENTS, SESSION_EVENTS_SCHEMA
+
+TABLES = ("usage_events", "batch_files", SESSION_EVENTS, "events")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
+        # The library reads the older labelled table by position, too.
+        names = f"({', '.join(SESSION_EVENTS_SCHEMA.fieldNames())})" if t == SESSION_EVENTS else ""
+        con.execute(f"CREATE VIEW {t}{names} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
     return con
 
 

@@ -244,6 +244,19 @@ def test_rerun_repairs_a_half_written_day(spark, scratch):
     assert results[0] == results[1] and len(results[0]) == 3
 
 
+def test_a_daily_load_removes_nothing_from_its_arrival_day(spark, scratch):
+    """Rows of a folder load, or of a load with wider dates, outlive the daily load of the same day."""
+    rows = [("u1", k, f"2024-01-{d} 12:00:00", "VS") for k, d in (("a", "01"), ("b", "09"), ("c", "10"))]
+    write_delivery(events(spark, rows), f"{scratch}/src", "2024-01-10")
+    layers.ingest(spark, f"{scratch}/src", f"{scratch}/folder", now=dt.datetime(2024, 1, 10, 8))
+    layers.ingest(spark, f"{scratch}/src", f"{scratch}/wide", start="2024-01-01", as_of="2024-01-10")
+    for name in ("folder", "wide"):
+        before = sorted(tables.read_table(spark, BRONZE, f"{scratch}/{name}").collect())
+        layers.ingest(spark, f"{scratch}/src", f"{scratch}/{name}", as_of="2024-01-10")
+        assert sorted(tables.read_table(spark, BRONZE, f"{scratch}/{name}").collect()) == before
+        assert len(before) == 3
+
+
 def test_missing_value_in_a_required_column_stops_the_write(spark, scratch):
     row = spark.createDataFrame([(None,)], "_source_file string")
     for f in BRONZE.schema.fields:

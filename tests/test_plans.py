@@ -88,9 +88,9 @@ def test_bronze_load_reads_its_target_by_event_time(spark, warehouse, scratch, m
 
     write_delivery(spark.createDataFrame([], SOURCE_SCHEMA), scratch, "2024-01-10")
     written = []
-    monkeypatch.setattr(tables, "overwrite_partitions", lambda df, spec, path: written.append(plan(df)))
+    monkeypatch.setattr(tables, "append", lambda df, spec, path: written.append(plan(df)))
     layers.ingest(spark, scratch, warehouse, as_of="2024-01-10")
-    assert written[0].count("GreaterThanOrEqual(timestamp") == 2
+    assert written[0].count("GreaterThanOrEqual(timestamp") == 3
 
 
 def test_null_safe_anti_join_is_an_equi_join(spark, warehouse):
