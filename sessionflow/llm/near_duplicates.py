@@ -66,13 +66,15 @@ def fingerprint(text: str | None, words: int = SHINGLE_WORDS) -> int:
 
 
 def with_fingerprints(documents: DataFrame, id_col: str, text_col: str, words: int = SHINGLE_WORDS) -> DataFrame:
-    """``(id_col, fingerprint)`` of every row."""
+    """``(id_col, fingerprint, content)`` of every row; ``content`` is a hash of the exact text."""
 
     def prints(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             yield pd.Series([fingerprint(t, words) for t in texts], dtype="int64")
 
-    return documents.select(id_col, F.pandas_udf(prints, "long")(F.col(text_col)).alias("fingerprint"))
+    return documents.select(
+        id_col, F.pandas_udf(prints, "long")(F.col(text_col)).alias("fingerprint"), F.xxhash64(text_col).alias("content")
+    )
 
 
 def _close_links(nodes: DataFrame) -> DataFrame:
@@ -135,19 +137,24 @@ def near_duplicate_groups(
     return rows.join(named, ["fingerprint", "part"]).select(id_col, "fingerprint", "component_id")
 
 
-def keep_one_of_each_group(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents without near duplicates of each other: of each group the smallest id stays.
+def keep_one_of_each_group(
+    documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = SHINGLE_WORDS
+) -> DataFrame:
+    """The documents without near duplicates of each other: of each group one row with the smallest id stays.
 
-    Rows that share an id are one document, of which the row with the smallest
-    text stays. Rows without an id cannot stand for a group: of each distinct
+    Rows are told apart by id and text, so rows of different groups may share an
+    id without harm. Rows without an id cannot stand for a group: of each distinct
     text among them one row stays. Columns are those of ``documents``.
     """
-    groups = near_duplicate_groups(documents.where(F.col(id_col).isNotNull()), id_col, text_col)
-    kept = groups.where(F.col(id_col) == F.col("component_id")).select(F.col(id_col).alias("kept_id")).distinct()
-    rows = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.struct(*documents.columns).alias("row"))
-    rows = rows.join(kept, rows["id"] == kept["kept_id"], "left_semi")
-    order = F.struct(F.coalesce("text", F.lit("")), F.xxhash64("row"))
-    one = rows.groupBy("id").agg(F.min_by("row", order).alias("row")).select("row.*")
+    named = documents.where(F.col(id_col).isNotNull())
+    prints = materialize(with_fingerprints(named, id_col, text_col, words), "prints")
+    first = F.struct(F.col(id_col).alias("kept_id"), F.col("content").alias("kept_content"))
+    best = prints.groupBy("fingerprint").agg(F.min(first).alias("best")).join(link_fingerprints(prints), "fingerprint")
+    kept = best.groupBy("component").agg(F.min("best").alias("best")).select("best.kept_id", "best.kept_content")
+    rows = named.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("content"), F.struct(*named.columns).alias("row"))
+    rows = rows.join(kept, (rows["id"] == kept["kept_id"]) & (rows["content"] == kept["kept_content"]), "left_semi")
+    # What is left of a group are copies of one row, or rows that differ in other columns.
+    one = rows.groupBy("id", "content").agg(F.min_by("row", F.xxhash64("row")).alias("row")).select("row.*")
     return one.unionByName(documents.where(F.col(id_col).isNull()).dropDuplicates([text_col]))
 
 

@@ -4,8 +4,8 @@ A byte-level BPE vocabulary never merges across the pieces its split pattern
 cuts a text into, so a piece's ids can be computed once and remembered. Common
 texts are split with the standard library's regular expressions, and new pieces
 are merged by tiktoken with the same vocabulary; a text with a character that
-those classify differently goes through the tokenizer itself as a whole. Ids are
-the same either way.
+those classify differently, or with the name of a special token, goes through the
+tokenizer itself as a whole. Ids are the same either way.
 """
 
 from __future__ import annotations
@@ -43,8 +43,8 @@ class _PieceIds(dict):
         return ids
 
 
-def _merge_ranks(tokenizer_file: str) -> dict[bytes, int]:
-    """The vocabulary by bytes; its ids are in merge order.
+def _merge_ranks(tokenizer_file: str) -> tuple[dict[bytes, int], list[str]]:
+    """The vocabulary by bytes, whose ids are in merge order, and the names of special tokens.
 
     Vocabulary files write a byte as one printable character: printable
     Latin-1 characters stand for themselves, the other bytes for the
@@ -57,27 +57,29 @@ def _merge_ranks(tokenizer_file: str) -> dict[bytes, int]:
         content = json.load(f)
     special = {t["content"] for t in content["added_tokens"]}
     vocabulary = content["model"]["vocab"]
-    return {bytes(map(byte_of.__getitem__, t)): i for t, i in vocabulary.items() if t not in special}
+    ranks = {bytes(map(byte_of.__getitem__, t)): i for t, i in vocabulary.items() if t not in special}
+    return ranks, sorted(special)
 
 
 class TokenPacker:
-    """Text -> token ids as unsigned little-endian 32-bit integers, without special tokens."""
+    """Text -> token ids as unsigned little-endian 32-bit integers; no special tokens are added to the text's own."""
 
     def __init__(self, tokenizer_file: str):
         import tiktoken
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._tokenizer.encode_special_tokens = True
+        ranks, special = _merge_ranks(tokenizer_file)
+        self._special = re.compile("|".join(map(re.escape, special)) or "(?!)")
         # Its pattern keeps a piece whole: the pieces are already cut.
-        merges = tiktoken.Encoding("pieces", pat_str=r"[\s\S]+", mergeable_ranks=_merge_ranks(tokenizer_file), special_tokens={})
+        merges = tiktoken.Encoding("pieces", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
         self._known = _PieceIds(lambda piece: np.array(merges.encode_ordinary(piece), dtype="<u4").tobytes())
 
     def _encode(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
     def __call__(self, text: str) -> bytes:
-        if _UNUSUAL.search(text):
+        if _UNUSUAL.search(text) or self._special.search(text):
             return self._encode(text)
         return b"".join(map(self._known.__getitem__, _PIECES.findall(text)))
 

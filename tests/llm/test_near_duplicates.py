@@ -85,6 +85,15 @@ def test_groups_with_odd_rows(spark):
     assert near_duplicate_groups(docs.limit(0)).count() == 0 and keep_one_of_each_group(docs.limit(0)).count() == 0
 
 
+def test_groups_that_share_an_id_keep_their_own_text(spark):
+    # Invented texts, each under two ids of which one is the same.
+    a, z = ("one text about boats and the sea", "another text on trains and rails")
+    docs = spark.createDataFrame([(5, z), (7, z), (5, a), (3, a)], "doc_id long, text string")
+    assert sorted(map(tuple, keep_one_of_each_group(docs).collect())) == [(3, a), (5, z)]
+    docs = spark.createDataFrame([(5, z), (5, z), (5, a), (8, a)], "doc_id long, text string")
+    assert sorted(map(tuple, keep_one_of_each_group(docs).collect())) == sorted([(5, z), (5, a)])
+
+
 def test_documents_equal_brute_force(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet").select("doc_id", "text").collect()
     prints = {r[0]: _plain_fingerprint(r[1]) for r in docs}

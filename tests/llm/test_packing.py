@@ -34,7 +34,7 @@ def _check_layout(rows, capacity):
 
 def test_round_trip_and_layout(spark):
     # Invented texts: empty, missing, repeated, very long, and with unusual characters.
-    texts = [None, "", "a", "it's we'll  do\n\n it²  ½ กข \U0001f600", "word " * 30_000, "same text", "same text"]
+    texts = [None, "", "a", "it's we'll  do\n\n it²  ½ กข \U0001f600", "word " * 30_000, "same text", "same text", "end <|endoftext|> start"]
     docs = spark.createDataFrame(
         [(i, t, "x", "y") for i, t in enumerate(texts)] + [(None, "no id", "x", "y")],
         "doc_id long, text string, ids string, offset string",
@@ -55,6 +55,20 @@ def test_round_trip_and_layout(spark):
     assert padded <= held * 0.01
 
 
+def test_checksums_equal_those_of_the_tokenizer(spark, sf0001):
+    import zlib
+
+    from tokenizers import Tokenizer
+
+    tok = Tokenizer.from_file(TOKENIZER)
+    texts = dict(map(tuple, spark.read.parquet(f"{sf0001}/documents.parquet").select("doc_id", "text").collect()))
+    ids = {d: np.array([*tok.encode(t or "", add_special_tokens=False).ids, 0], "<u4") for d, t in texts.items()}
+    rows = packed_documents(spark, sf0001).collect()
+    assert {r["doc_id"] for r in rows} == set(ids)
+    for r in rows:
+        assert zlib.crc32(ids[r["doc_id"]][r["start"] : r["start"] + r["length"]].tobytes()) == r["ids_crc32"]
+
+
 def test_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert pack_documents(docs, TOKENIZER).count() == 0
