@@ -30,7 +30,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionflow.functions.columns import epoch_micros, epoch_seconds, session_id
@@ -179,14 +179,15 @@ def exact_time_windows(
     ).drop("_sf_start_us")
 
 
-def session_slots(actions: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+def session_slots(actions: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, **more: Column) -> DataFrame:
     """One row per user, product and gap-wide slot of time, with the session it belongs to.
 
     Columns: ``user_id``, ``product_code``, ``first`` and ``last`` (structs of
     ``timestamp`` and ``event_id``), ``actions`` without repeated keys,
     ``first_second``, ``last_second`` and ``start``, the session's first whole
     second. The events are shuffled once, by slot; everything after that works
-    on slots. Rows without a user, product or time are left out.
+    on slots. Rows without a user, product or time are left out. ``more`` are
+    further aggregates of a slot's distinct actions, by name.
     """
     width = F.lit(max(int(gap_seconds), 1))
     rows = actions.where("user_id is not null and product_code is not null and timestamp is not null").select(
@@ -197,7 +198,10 @@ def session_slots(actions: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) ->
         rows.repartition(*SESSION_KEYS, _SLOT)
         .dropDuplicates([*SESSION_KEYS, _SLOT, "event_id", "timestamp"])
         .groupBy(*SESSION_KEYS, _SLOT)
-        .agg(F.min(place).alias("first"), F.max(place).alias("last"), F.count(F.lit(1)).alias("actions"))
+        .agg(
+            F.min(place).alias("first"), F.max(place).alias("last"), F.count(F.lit(1)).alias("actions"),
+            *(column.alias(name) for name, column in more.items()),
+        )
         .withColumn("first_second", epoch_seconds("first.timestamp"))
         .withColumn("last_second", epoch_seconds("last.timestamp"))
     )
@@ -205,7 +209,7 @@ def session_slots(actions: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) ->
     before = F.lag("last_second").over(w)
     begins = before.isNull() | (F.col("first_second") - before > F.lit(gap_seconds))
     return slots.withColumn(_MARK, F.when(begins, F.col("first_second"))).select(
-        *SESSION_KEYS, "first", "last", "actions", "first_second", "last_second",
+        *SESSION_KEYS, "first", "last", "actions", *more, "first_second", "last_second",
         F.max(_MARK).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("start"),
     )
 

@@ -44,6 +44,7 @@ from sessionflow.operators.merge import rows_absent_from
 from sessionflow.operators.sessions import rows_without_session, sessionize
 from sessionflow.sources import tables
 from sessionflow.sources.deliveries import ingest_time, read_all_deliveries, read_delivery
+from sessionflow.sources.erasures import without_erased
 
 REPLACE = "replace"
 INSERT_ONLY = "insert_only"
@@ -76,13 +77,14 @@ def ingest(
     Copies inside one run all stay; a rerun adds nothing. Rows are only ever
     added: a rerun of a delivery also completes a write that was cut off
     half-way, by adding as many copies of each row as are still missing.
+    Events of erased users are left out.
     """
     win = _window(start, end, as_of, lateness_days)
     if win.as_of is not None:
         batch = read_delivery(spark, source_dir, win.as_of, now)
     else:
         batch = read_all_deliveries(spark, source_dir, now)
-    batch = filter_date_range(batch, win.start, win.end)
+    batch = without_erased(filter_date_range(batch, win.start, win.end), warehouse)
     target = filter_date_range(tables.read_table(spark, BRONZE, warehouse), win.start, win.end)
     if win.as_of is None:
         tables.append(rows_absent_from(batch, target, NATURAL_KEY, null_safe), BRONZE, warehouse)

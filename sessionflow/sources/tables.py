@@ -8,7 +8,7 @@ publishes a job's files when the whole job succeeds), so rerunning recovers.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -176,3 +176,28 @@ def overwrite_partitions(df: DataFrame, spec: TableSpec, warehouse: str) -> None
         .partitionBy(spec.partition_by)
         .parquet(spec.path(warehouse))
     )
+
+
+def delete_rows(spark: SparkSession, spec: TableSpec, warehouse: str, condition: Column) -> list:
+    """Delete the rows that meet ``condition``; returns the partitions that had any.
+
+    Only those partitions are read whole and written anew, so no file keeps a
+    deleted row. A row for which the condition is NULL stays.
+    """
+    table, part = read_table(spark, spec, warehouse), F.col(spec.partition_by)
+    gone = F.coalesce(condition, F.lit(False))
+    # One row per partition at most.
+    values = [r[0] for r in table.where(gone).select(part).distinct().collect()]
+    if not values:
+        return []
+    touched = part.isin([v for v in values if v is not None])
+    kept = table.where(touched | part.isNull() if None in values else touched).where(~gone)
+    filled = {r[0] for r in kept.select(part).distinct().collect()}
+    overwrite_partitions(kept, spec, warehouse)
+    # Spark replaces no partition that has no rows left, so these get a file without rows.
+    rest = _nullable(T.StructType([f for f in spec.schema.fields if f.name != spec.partition_by]))
+    for value in set(values) - filled:
+        name = "__HIVE_DEFAULT_PARTITION__" if value is None else value
+        empty = spark.createDataFrame([], rest)
+        empty.write.mode("overwrite").parquet(f"{spec.path(warehouse)}/{spec.partition_by}={name}")
+    return values
