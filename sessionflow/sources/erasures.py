@@ -43,11 +43,16 @@ def names_user(ids: Iterable[str], user: str = "user_id") -> Column:
         if not i:
             raise ValueError("an empty id would name every user")
         by_length[len(i)].add(i.lower())
-    text, found = F.lower(user), F.lit(False)
-    for n, known in by_length.items():
+    text = F.lower(user)
+
+    def has_part(n: int, known: list[str]) -> Column:
         starts = F.sequence(F.lit(1), F.length(text) - (n - 1))
-        part = F.exists(starts, lambda i, n=n, known=known: F.substr(text, i, F.lit(n)).isin(sorted(known)))
-        found = found | F.when(F.length(text) >= n, part).otherwise(False)
+        part = F.exists(starts, lambda i: F.substr(text, i, F.lit(n)).isin(known))
+        return F.when(F.length(text) >= n, part).otherwise(False)
+
+    found = F.lit(False)
+    for n, known in by_length.items():
+        found = found | has_part(n, sorted(known))
     return found
 
 
