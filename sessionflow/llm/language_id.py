@@ -36,7 +36,10 @@ _BINS = 1 << 14
 _INDEPENDENT = 0.2
 # Pages that a parent level counts for when a host's or domain's shares are smoothed.
 _PARENT_WEIGHT = 5.0
-_MARKUP = re.compile(r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>")
+# What is never closed goes on to the end of the page, so every part of a page is read once.
+_MARKUP = re.compile(r"(?is)<(script|style)\b.*?(?:</\1\s*>|\Z)|<!--.*?(?:-->|\Z)|<[^<>]*>")
+# Pages of one host are dealt out over so many join keys.
+_HOST_PARTS = 16
 
 
 def trigram_counts(text: str | None) -> np.ndarray:
@@ -158,8 +161,10 @@ def identify_languages(pages: DataFrame, model: TextModel, id_col: str = "page_i
         score = F.zip_with(score, F.coalesce(evidence, F.array(*[F.lit(0.0)] * n)), lambda a, b: a + b)
     names = F.array(*map(F.lit, languages))
     top = F.array_max("score")
+    priors = priors.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(_HOST_PARTS - 1))))
     return (
-        rows.join(priors, ["host", "domain"])
+        rows.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(_HOST_PARTS)))
+        .join(priors, ["host", "domain", "part"])
         .withColumn("score", score)
         .select(
             F.col("id").alias(id_col),

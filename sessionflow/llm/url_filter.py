@@ -75,22 +75,22 @@ def judge_urls(urls: DataFrame, rules: DataFrame, url_col: str = "url", default:
     # A URL that occurs very often is judged once.
     sites = judged.select("host", "path").where("host != ''").distinct()
     has = F.size(F.split("host", r"\."))
-    expressions = F.array_compact(
-        F.array(
-            *(
-                F.when(
-                    (has >= labels) & (F.length("path") >= prefix),
-                    F.concat(F.substring_index("host", ".", -labels), F.substring("path", 1, prefix)),
-                )
-                for labels, prefix in shapes
-            )
-        )
-    )
-    asked = sites.select("host", "path", F.explode(expressions).alias("expression")).withColumn("asked", F.sha2("expression", 256))
-    key = F.substring("digest", 1, _KEY_DIGITS)
-    fits = (F.substring("asked", 1, _KEY_DIGITS) == key) & (F.col("asked") == F.col("digest"))
-    best = F.min(F.struct(-F.length("rule"), -F.col("host_length"), F.col("verdict").alias("verdict"), F.col("rule").alias("rule")))
-    winners = asked.join(known, fits).groupBy("host", "path").agg(best.alias("best"))
+    # A constant, however many shapes there are.
+    shapes = F.array(*(F.struct(F.lit(labels).alias("labels"), F.lit(prefix).alias("prefix")) for labels, prefix in shapes))
+
+    def expression(shape: Column) -> Column:
+        suffix = F.call_function("substring_index", F.col("host"), F.lit("."), -shape["labels"])
+        return F.concat(suffix, F.substring(F.col("path"), F.lit(1), shape["prefix"]))
+
+    fitting = F.filter(shapes, lambda s: (has >= s["labels"]) & (F.length("path") >= s["prefix"]))
+    asked = sites.select("host", "path", F.explode(F.transform(fitting, expression)).alias("expression"))
+    asked = asked.withColumn("asked", F.sha2("expression", 256)).withColumn("key", F.substring("asked", 1, _KEY_DIGITS))
+
+    # First the short key finds the few rules that share it, then their whole digests are compared.
+    rule = F.struct((-F.length("rule")).alias("size"), (-F.col("host_length")).alias("host_size"), "verdict", "rule", "digest")
+    known = known.groupBy(F.substring("digest", 1, _KEY_DIGITS).alias("key")).agg(F.collect_list(rule).alias("rules"))
+    found = asked.join(known, "key").select("host", "path", F.array_min(F.filter("rules", lambda r: r["digest"] == F.col("asked"))).alias("best"))
+    winners = found.where("best is not null").groupBy("host", "path").agg(F.min("best").alias("best"))
     # The third key keeps Spark free to split the partition of a URL that occurs very often.
     winners = winners.select(
         F.col("host").alias("h"), F.col("path").alias("p"), F.length("path").alias("n"), "best.rule", "best.verdict"

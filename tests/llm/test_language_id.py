@@ -1,6 +1,6 @@
 import pytest
 
-from sessionflow.llm.language_id import TextModel, identify_languages, page_languages, train_text_model
+from sessionflow.llm.language_id import _MARKUP, TextModel, identify_languages, page_languages, train_text_model
 
 ENGLISH = "the weather in the north was cold and the people of the town stayed at home with their books"
 GERMAN = "das wetter im norden war kalt und die leute in der stadt blieben mit ihren büchern zu hause"
@@ -44,3 +44,11 @@ def test_held_out_documents(spark, sf001):
 def test_every_page_has_a_language(spark, sf001):
     got = page_languages(spark, sf001)
     assert got.count() == spark.read.parquet(f"{sf001}/pages.parquet").count() and got.where("language is null").count() == 0
+
+
+def test_unclosed_markup_is_read_once():
+    # Invented broken pages; reading one again from every tag would take minutes.
+    assert not _MARKUP.sub("", "<script " * 100_000).strip("<script ")
+    assert _MARKUP.sub(" ", "<p>one</p><style>p {" + "<style>" * 100_000).split() == ["one"]
+    assert _MARKUP.sub(" ", "two <!-- " + "<!-- " * 100_000).split() == ["two"]
+    assert _MARKUP.sub(" ", "<b>x</b><script>y</script >z").split() == ["x", "z"]

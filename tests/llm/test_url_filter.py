@@ -1,3 +1,5 @@
+import re
+
 import duckdb
 
 from sessionflow.llm.url_filter import JUDGED_PAGES_SQL, judge_urls, judged_pages
@@ -42,3 +44,9 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], RULES)
     assert [tuple(r) for r in judge_urls(urls, none, default="block").collect()] == [(1, "http://b.org/", "b.org", "/", None, "block")]
     assert judge_urls(urls.limit(0), spark.createDataFrame([("org", "/", "allow")], RULES)).count() == 0
+
+
+def test_rules_are_looked_up_by_their_short_key(spark, sf0001):
+    plan = judged_pages(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line and "Inner" in line]
+    assert joins and all(re.search(r"Join \[key#\d+\], \[key#\d+\], Inner", line) for line in joins)
