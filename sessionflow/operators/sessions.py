@@ -156,27 +156,30 @@ def exact_time_windows(
     keys: Sequence[str] = SESSION_KEYS,
     ts: str = "timestamp",
     gap_seconds: int = SESSION_GAP_SECONDS,
+    distinct: Sequence[str] = (),
 ) -> DataFrame:
     """Gap windows on exact (microsecond) times, one row per window.
 
     Consecutive rows join a window when they differ by at most ``gap_seconds``
     exactly, so 300.9 s splits. ``window_end`` is the last time plus the gap,
-    as in Spark's ``session_window``.
+    as in Spark's ``session_window``. Of rows that agree in ``keys``, ``ts`` and
+    the columns ``distinct``, if any are named, one counts. The rows are shuffled
+    once, by slot of time; everything after that works on slots.
     """
-    us = "_sf_us"
-    micros_gap = gap_seconds * 1_000_000
-    labelled = session_starts(
-        df.select(*keys, ts).withColumn(us, epoch_micros(ts)),
-        us,
-        keys=keys,
-        gap=micros_gap,
-        out="_sf_start_us",
+    keys, gap = list(keys), F.lit(gap_seconds * 1_000_000)
+    rows = df.where(F.expr(" and ".join(f"`{c}` is not null" for c in [*keys, ts])))
+    rows = rows.select(*keys, ts, *distinct, F.floor(epoch_micros(ts) / gap).alias(_SLOT))
+    if distinct:
+        rows = rows.repartition(*keys, _SLOT).dropDuplicates([*keys, _SLOT, ts, *distinct])
+    slots = rows.groupBy(*keys, _SLOT).agg(F.min(ts).alias(_LO), F.max(ts).alias(_HI), F.count(F.lit(1)).alias("n"))
+    w = Window.partitionBy(*keys).orderBy(_SLOT)
+    before = epoch_micros(F.lag(_HI).over(w))
+    begins = before.isNull() | (epoch_micros(_LO) - before > gap)
+    starts = F.max(_MARK).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    windows = slots.withColumn(_MARK, F.when(begins, F.col(_LO))).withColumn("window_start", starts)
+    return windows.groupBy(*keys, "window_start").agg(
+        (F.max(_HI) + F.make_interval(secs=F.lit(gap_seconds))).alias("window_end"), F.sum("n").alias("actions")
     )
-    return labelled.groupBy(*keys, "_sf_start_us").agg(
-        F.min(ts).alias("window_start"),
-        (F.max(ts) + F.make_interval(secs=F.lit(gap_seconds))).alias("window_end"),
-        F.count(F.lit(1)).alias("actions"),
-    ).drop("_sf_start_us")
 
 
 def session_slots(actions: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, **more: Column) -> DataFrame:

@@ -139,8 +139,8 @@ def session_gap_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_time_session_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap windows on exact timestamps (300.9 s splits), one row per window."""
-    keys = action_keys(load(spark, data_dir, USAGE_EVENTS)).where(_labelable())
-    return exact_time_windows(keys).select(
+    actions = filter_user_actions(load(spark, data_dir, USAGE_EVENTS))
+    return exact_time_windows(actions, distinct=["event_id"]).select(
         "user_id", "product_code", "window_start", "window_end", "actions"
     )
 

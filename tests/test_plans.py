@@ -106,3 +106,8 @@ def test_null_safe_anti_join_is_an_equi_join(spark, warehouse):
 def test_session_summary_shuffles_events_once(spark, sf0001):
     text = plan(session_reports.session_summary(spark, sf0001))
     assert text.split("\n\n")[0].count("Exchange") <= 2
+
+
+def test_exact_time_windows_shuffle_events_once(spark, sf0001):
+    text = plan(session_reports.exact_time_session_windows(spark, sf0001))
+    assert text.split("\n\n")[0].count("Exchange") <= 2
