@@ -170,7 +170,7 @@ class _Rows:
     def __init__(self, packed: list[bytes], column_of: np.ndarray):
         columns = [column_of[np.frombuffer(p, "<u4")] for p in packed]
         columns = [c[c >= 0] for c in columns]
-        self.columns = np.concatenate(columns) if columns else np.zeros(0, int)
+        self.columns = np.concatenate(columns).astype(np.int64) if columns else np.zeros(0, np.int64)
         self.row = np.repeat(np.arange(len(columns)), [len(c) for c in columns])
         self.rows = len(columns)
 
@@ -184,7 +184,7 @@ class _Rows:
 def _descend(examples: pd.DataFrame, chosen: np.ndarray, swap_penalty: float, sparsity: float, rounds: int) -> tuple[np.ndarray, float]:
     """Weights of the ``chosen`` features and the bias, by accelerated proximal gradient steps."""
     toxic = examples["toxic"].to_numpy(float)
-    column_of = np.full(2 * _SHARED, -1)
+    column_of = np.full(2 * _SHARED, -1, np.int32)
     column_of[chosen] = np.arange(len(chosen))
     x = _Rows(list(examples["features"]), column_of)
     named = examples["swapped"].notna()
@@ -233,14 +233,17 @@ def fit_toxicity(
     toxic = examples["toxic"].to_numpy(float)
     if len(toxic) == 0 or toxic.min() == toxic.max():
         return ToxicityModel(60.0 if len(toxic) and toxic[0] else -60.0, {})
-    counts = [np.zeros(2 * _SHARED), np.zeros(2 * _SHARED)]
+    counts = np.zeros((2, 2 * _SHARED), np.int32)
     for label, packed in zip(toxic, examples["features"], strict=True):
         counts[int(label)][np.frombuffer(packed, "<u4")] += 1
+    # Most features are rare: only the others take up memory from here on.
+    seen = np.flatnonzero(counts[0] + counts[1] >= 3)
+    counts = counts[:, seen].astype(float)
     share = counts[1] / toxic.sum() - counts[0] / (len(toxic) - toxic.sum())
     rate = (counts[0] + counts[1]) / len(toxic)
     strength = np.where(rate * len(toxic) >= 3, np.abs(share) / np.sqrt(rate * (1 - rate) + 1 / len(toxic)), 0)
     chosen = np.sort(np.argsort(-strength, kind="stable")[:features])
-    chosen = chosen[strength[chosen] > 0]
+    chosen = seen[chosen[strength[chosen] > 0]]
     w, _ = _descend(examples, chosen, swap_penalty, sparsity / np.sqrt(len(toxic)), rounds)
     chosen = chosen[w != 0]
     w, b = _descend(examples, chosen, swap_penalty, 1e-5, rounds)
