@@ -7,7 +7,11 @@ paragraphs, so each length class has its own windows: a notice is never a
 small part of the window around it, and :func:`bands_for` sets the number of
 bands so that a notice whose shingles are present to 80 per cent is looked up
 with a probability of at least 99.9 per cent. A notice shorter than a shingle
-is one run of words of its own length, which has to occur as it is.
+is one run of words of its own length, which has to occur as it is and must not
+go on like a longer notice of another licence.
+
+Versions and relatives of a licence share most of their words. Their notices
+name the words that tell them apart, and these have to be there.
 """
 
 from __future__ import annotations
@@ -17,6 +21,7 @@ import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -34,26 +39,69 @@ _REMEMBERED = 300_000
 _AT_ONCE = 1 << 16
 _TEXTS_AT_ONCE = 200
 
+
+class Notice(NamedTuple):
+    """A wording that declares a licence.
+
+    ``needs`` holds runs of at least five words that tell the licence from its
+    relatives; a text with most of the wording but without these does not count.
+    """
+
+    license: str
+    text: str
+    needs: tuple[str, ...] = ()
+
+
+_MIT_GRANT = (
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation "
+    "files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, "
+    "modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the "
+    "Software is furnished to do so"
+)
+
 # Licences by SPDX identifier, where they have one, with wordings in which texts declare them.
 NOTICES = [
-    ("All-Rights-Reserved", "All rights reserved."),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "This project is licensed under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-            "documentation files (the \"Software\"), to deal in the Software without restriction"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "Unless required by applicable law or agreed to in writing, software distributed under the License is "
-                   "distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-                "Public License as published by the Free Software Foundation"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-                     "that the following conditions are met"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    Notice("All-Rights-Reserved", "All rights reserved."),
+    Notice("MIT", "Released under the MIT License."),
+    Notice("MIT", "This project is licensed under the MIT License."),
+    Notice("MIT", f"{_MIT_GRANT}, subject to the following conditions", ("do so, subject to the",)),
+    Notice("MIT-0", f"{_MIT_GRANT}. THE SOFTWARE IS PROVIDED \"AS IS\"", ("do so. THE SOFTWARE IS",)),
+    Notice("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+                  "provided that the above copyright notice and this permission notice appear in all copies."),
+    Notice("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
+    Notice("Apache-2.0", "Unless required by applicable law or agreed to in writing, software distributed under the License is "
+                         "distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND"),
+    Notice("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", ("Public License, v. 2.0",)),
+    # The two differ in what follows the condition on binary forms.
+    Notice("BSD-2-Clause", "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+                           "following disclaimer in the documentation and/or other materials provided with the distribution. "
+                           "THIS SOFTWARE IS PROVIDED", ("with the distribution. THIS SOFTWARE",)),
+    Notice("BSD-3-Clause", "may be used to endorse or promote products derived from this software without specific prior written permission"),
+    Notice("CC0-1.0", "has waived all copyright and related or neighboring rights to"),
+    Notice("CC-BY-4.0", "Licensed under CC BY 4.0."),
+    Notice("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    Notice("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+]
+for _name, _kind, _version in [
+    ("GPL-2.0", "General", "2"),
+    ("GPL-3.0", "General", "3"),
+    ("AGPL-3.0", "Affero General", "3"),
+    ("LGPL-2.1", "Lesser General", "2.1"),
+    ("LGPL-3.0", "Lesser General", "3"),
+]:
+    NOTICES += [
+        Notice(_name, f"This work is licensed under the GNU {_kind} Public License, version {_version}.", (f"{_kind} Public License, version {_version}",)),
+        Notice(
+            _name,
+            "This program is free software: you can redistribute it and/or modify it under the terms of the "
+            f"GNU {_kind} Public License as published by the Free Software Foundation, either version {_version} of the License, "
+            "or (at your option) any later version.",
+            (f"the GNU {_kind} Public License", f"version {_version} of the License"),
+        ),
+    ]
+NOTICES += [
+    Notice(name, f"SPDX-License-Identifier: {name}") for name in dict.fromkeys(n.license for n in NOTICES) if name != "All-Rights-Reserved"
 ]
-NOTICES += [(name, f"SPDX-License-Identifier: {name}") for name in dict(NOTICES) if name != "All-Rights-Reserved"]
 
 
 class _WordHashes(dict):
@@ -99,24 +147,32 @@ def bands_for(least: int, window: int) -> int:
 
 
 class NoticeFinder:
-    """Looks for ``(name, text)`` notices; one without any word is never found."""
+    """Looks for notices; one without any word is never found."""
 
-    def __init__(self, notices: list[tuple[str, str]]):
+    def __init__(self, notices: list[Notice]):
         self.words = _WordHashes()
-        self.names, self.members = [], []
+        self.names, self.members, self.needs = [], [], []
         classes: dict[int, list[int]] = defaultdict(list)
         # Number of words -> hash of the whole notice -> names, for notices shorter than a shingle.
         self.short: dict[int, dict[int, list[str]]] = defaultdict(lambda: defaultdict(list))
-        for name, text in notices:
-            h = word_hashes(text, self.words)
+        # (number of words, hash of a short notice) -> words with which longer notices of other licences go on.
+        self.longer: dict[tuple[int, int], list[int]] = defaultdict(list)
+        hashes = [word_hashes(n.text, self.words) for n in notices]
+        for (name, _, needs), h in zip(notices, hashes, strict=True):
             own = np.unique(runs(h, SHINGLE_WORDS))
             if 0 < len(h) < SHINGLE_WORDS:
-                self.short[len(h)][int(runs(h, len(h))[0])].append(name)
+                key = int(runs(h, len(h))[0])
+                self.short[len(h)][key].append(name)
+                self.longer[len(h), key] += [
+                    int(other[len(h)]) for n, other in zip(notices, hashes, strict=True)
+                    if n.license != name and len(other) > len(h) and (other[: len(h)] == h).all()
+                ]
             elif len(own):
                 size = 1 << (len(own) - 1).bit_length()
                 classes[size].append(len(self.names))
                 self.names.append(name)
                 self.members.append(own)
+                self.needs.append(np.concatenate([runs(word_hashes(n, self.words), SHINGLE_WORDS) for n in needs] or [own[:0]]))
         self.classes = []
         for size, numbers in sorted(classes.items()):
             # Windows start every ``step`` shingles and are long enough to hold a whole notice.
@@ -150,9 +206,12 @@ class NoticeFinder:
         h = np.concatenate([*rows, np.zeros(0, np.uint64)])
         text_of_word = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
         for size, names in self.short.items():
-            own, text_of = _runs_within_texts(h, text_of_word, size)
+            own = runs(h, size)
             for i in _places_of(own, np.array(list(names), np.uint64)).tolist():
-                found[text_of[i]].update(dict.fromkeys(names[int(own[i])], 1.0))
+                text, key, after = text_of_word[i], int(own[i]), i + size
+                goes_on = after < len(h) and text_of_word[after] == text and int(h[after]) in self.longer[size, key]
+                if text_of_word[after - 1] == text and not goes_on:
+                    found[text].update(dict.fromkeys(names[key], 1.0))
         own, text_of = _runs_within_texts(h, text_of_word, SHINGLE_WORDS)
         overlap = max((window for _, window, _ in self.classes), default=1)
         for start in range(0, len(own), _AT_ONCE):
@@ -177,8 +236,9 @@ class NoticeFinder:
     def _verify(self, n: int, own: np.ndarray, text_of: np.ndarray, found: list[dict[str, float]]) -> None:
         name, members = self.names[n], self.members[n]
         for text in range(text_of[0], text_of[-1] + 1):
-            inside = float(np.isin(members, own[text_of == text]).mean())
-            if inside >= CONTAINMENT:
+            here = own[text_of == text]
+            inside = float(np.isin(members, here).mean())
+            if inside >= CONTAINMENT and np.isin(self.needs[n], here).all():
                 found[text][name] = max(found[text].get(name, 0.0), inside)
 
 
@@ -204,7 +264,7 @@ def _windows_with(h: np.ndarray, step: int, window: int, keys: np.ndarray) -> It
         yield i * step, int(whole[i])
 
 
-def find_licenses(documents: DataFrame, notices: list[tuple[str, str]] | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def find_licenses(documents: DataFrame, notices: list[Notice] | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id_col, license, containment)``: the licences that each document declares.
 
     A document without a notice, NULL and empty texts have no row. Repeated
