@@ -6,6 +6,10 @@ centroids of both halves by inner product and visits their pairs best first,
 taken from a heap, until the cells seen hold enough vectors; those are
 reranked with exact products.
 
+Vectors lie on shelves of limited size: one shelf holds the lists of several
+first-half centroids, or a part of one long list. A query is sent once to each
+shelf that it needs.
+
 How many vectors are enough is measured: on the training sample, the share of
 vectors that has to be seen to find ``RECALL`` of the true neighbours. Data
 with clusters needs few cells, data without any structure needs most of them.
@@ -27,14 +31,16 @@ from sessionflow.sources.tables import load
 from sessionflow.sources.workspace import materialize
 
 NEIGHBOURS = 20
-RECALL = 0.97
+RECALL = 0.95
 # Vectors that the codebooks and the stopping rule are fitted to, at most. All vectors are indexed.
 TRAINING_VECTORS = 20_000
-_CALIBRATION_QUERIES = 200
-_ROWS_PER_CELL = 16
+_CALIBRATION_QUERIES = 400
+_TRAINING_PER_CENTROID = 8
 _MOST_CENTROIDS = 256
-# Vectors of one first-half centroid that are held in memory together; longer lists are dealt out.
-_LIST_ROWS = 20_000
+# Second-half centroids that a search takes at a time.
+_RUN = 8
+# Numbers in the vectors of one shelf, which are held in memory together (16 MB).
+_SHELF_NUMBERS = 2_000_000
 _SLACK = 1e-9
 
 
@@ -69,36 +75,60 @@ class MultiIndex:
     def codes(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return _nearest(x[:, : self.cut], self.first), _nearest(x[:, self.cut :], self.second)
 
-    def visit(self, query: np.ndarray) -> list[tuple[int, float]]:
-        """``(first-half centroid, least second-half product)`` of the cells seen.
+    def visit(self, query: np.ndarray) -> np.ndarray:
+        """For each first-half centroid the least second-half product among its cells seen (infinite: none).
 
-        Pairs leave the heap by falling sum. Those seen beside one first-half
-        centroid are always the best second-half ones, so one bound tells them.
+        The second-half centroids are taken in runs of neighbours by product.
+        The heap holds the next run of every first-half centroid, and runs leave
+        it by the falling sum of their best cell. Those seen beside one
+        first-half centroid are always the best ones, so one bound tells them.
         """
-        a, b = self.first @ query[: self.cut], self.second @ query[self.cut :]
-        by_a, by_b = np.argsort(-a, kind="stable").tolist(), np.argsort(-b, kind="stable").tolist()
-        a, b, cells = a.tolist(), b.tolist(), self.cells
-        heap, seen, bound = [(-a[by_a[0]] - b[by_b[0]], 0, 0)], 0, {}
+        a, b = (self.first @ query[: self.cut]).tolist(), self.second @ query[self.cut :]
+        by_b = np.argsort(-b, kind="stable")
+        starts = np.arange(0, len(b), _RUN)
+        rows = np.add.reduceat(self.cells[:, by_b], starts, axis=1).tolist()
+        best, least = b[by_b[starts]].tolist(), b[by_b[np.minimum(starts + _RUN, len(b)) - 1]]
+        heap = [(-x - best[0], one, 0) for one, x in enumerate(a)]
+        heapq.heapify(heap)
+        seen, reached = 0, [-1] * len(a)
         while heap and seen < self.enough:
-            _, i, j = heapq.heappop(heap)
-            bound[by_a[i]] = b[by_b[j]]
-            seen += cells[by_a[i], by_b[j]]
-            if j + 1 < len(by_b):
-                heapq.heappush(heap, (-a[by_a[i]] - b[by_b[j + 1]], i, j + 1))
-            if j == 0 and i + 1 < len(by_a):
-                heapq.heappush(heap, (-a[by_a[i + 1]] - b[by_b[0]], i + 1, 0))
-        return list(bound.items())
+            _, one, run = heap[0]
+            reached[one] = run
+            seen += rows[one][run]
+            if run + 1 < len(best):
+                heapq.heapreplace(heap, (-a[one] - best[run + 1], one, run + 1))
+            else:
+                heapq.heappop(heap)
+        return np.append(least, np.inf)[reached]
+
+    def shelves(self) -> tuple[list[list[int]], list[int], list[int]]:
+        """``(lists on each shelf, first shelf of each list, number of shelves of each list)``."""
+        room = max(1, _SHELF_NUMBERS // (self.cut + self.second.shape[1]))
+        lists, first, parts, used = [], [], [], room
+        for one, rows in enumerate(self.cells.sum(1).tolist()):
+            if used + rows > room:
+                parts.append(max(1, math.ceil(rows / room)))
+                first.append(len(lists))
+                lists += [[one] for _ in range(parts[-1])]
+                used = rows
+            else:
+                parts.append(1)
+                first.append(len(lists) - 1)
+                lists[-1].append(one)
+                used += rows
+        return lists, first, parts
 
 
 def share_to_see(index: MultiIndex, sample: np.ndarray, neighbours: int, recall: float) -> float:
     """Share of the vectors that queries see, best cells first, before ``recall`` of the neighbours is found."""
-    queries = sample[:: max(1, len(sample) // _CALIBRATION_QUERIES)]
     one, two = index.codes(sample)
     cell = one * len(index.second) + two
     size = np.bincount(cell, minlength=len(index.first) * len(index.second))
     shares = []
-    for q in queries:
+    for i in range(0, len(sample), max(1, len(sample) // _CALIBRATION_QUERIES)):
+        q = sample[i]
         best = np.argsort(-(sample @ q), kind="stable")[: neighbours + 1]
+        best = best[best != i]
         order = np.argsort(-np.add.outer(index.first @ q[: index.cut], index.second @ q[index.cut :]).ravel(), kind="stable")
         seen = np.empty(len(order))
         seen[order] = np.cumsum(size[order])
@@ -112,10 +142,10 @@ def fit_index(vectors: DataFrame, neighbours: int, recall: float, limit: int) ->
     sample = vectors.orderBy(F.xxhash64("id"), "id").limit(limit).select("v").toPandas()["v"]
     sample = np.vstack(sample.to_numpy()).astype(float)
     cut = max(1, sample.shape[1] // 2)
-    k = min(_MOST_CENTROIDS, len(sample), math.ceil(math.sqrt(rows / _ROWS_PER_CELL)))
+    k = min(_MOST_CENTROIDS, math.ceil(len(sample) / _TRAINING_PER_CENTROID))
     second = _k_means(sample[:, cut:], k) if cut < sample.shape[1] else np.zeros((1, 0))
     index = MultiIndex(_k_means(sample[:, :cut], k), second, np.zeros((k, len(second)), np.int64), 0)
-    index.enough = max(share_to_see(index, sample, neighbours, recall) * rows, 50 * neighbours)
+    index.enough = max(share_to_see(index, sample, neighbours, recall) * rows, 10 * neighbours)
     return index
 
 
@@ -175,7 +205,7 @@ def nearest_neighbours(
     coded = materialize(_coded(candidates, index), "coded")
     for r in coded.groupBy("one", "two").count().collect():
         index.cells[r["one"], r["two"]] = r["count"]
-    parts = np.maximum(1, -(-index.cells.sum(1) // _LIST_ROWS)).tolist()
+    shelves, first_shelf, parts = index.shelves()
     # No neighbour is worse than the best ones that the search sees among a few known rows.
     known = candidates.orderBy(F.xxhash64("id"), "id").limit(limit).toPandas()
     known_ids, known_vectors = known["id"].to_numpy(), np.vstack(known["v"].to_numpy()).astype(float)
@@ -185,61 +215,63 @@ def nearest_neighbours(
         for batch in batches:
             rows = []
             for query_id, v in zip(batch["id"], batch["v"], strict=True):
-                visited = index.visit(v)
-                bounds = np.full(len(index.first), np.inf)
-                for one, bound in visited:
-                    bounds[one] = bound - _SLACK
+                bounds = index.visit(v) - _SLACK
                 seen = (index.second @ v[index.cut :])[known_two] >= bounds[known_one]
-                products = known_vectors[seen & (known_ids != query_id)] @ v
+                products = (known_vectors @ v)[seen & (known_ids != query_id)]
                 least = -math.inf if len(products) < neighbours else np.partition(products, -neighbours)[-neighbours] - _SLACK
-                rows += [(one, p, 1, query_id, v, -1, bound, least) for one, bound in visited for p in range(parts[one])]
-            yield pd.DataFrame(rows, columns=["one", "part", "kind", "id", "v", "two", "bound", "least"])
+                for shelf, lists in enumerate(shelves):
+                    if np.isfinite(bounds[lists]).any():
+                        rows.append((shelf, 1, query_id, v, -1, -1, bounds[lists], least))
+            yield pd.DataFrame(rows, columns=["shelf", "kind", "id", "v", "one", "two", "bounds", "least"])
 
-    shape = "one int, part int, kind int, id long, v array<double>, two int, bound double, least double"
+    shape = "shelf int, kind int, id long, v array<double>, one int, two int, bounds array<double>, least double"
     probes = vectors.where(is_query(F.col("id"))).mapInPandas(probe, shape)
-    sizes = F.element_at(F.array(*map(F.lit, parts)), F.col("one") + 1)
+    part = F.pmod(F.xxhash64("id"), F.element_at(F.lit(parts), F.col("one") + 1)).cast("int")
     entries = coded.select(
-        "one", F.pmod(F.xxhash64("id"), sizes).cast("int").alias("part"), F.lit(0).alias("kind"), "id", "v", "two",
-        F.lit(0.0).alias("bound"), F.lit(0.0).alias("least"),
+        (F.element_at(F.lit(first_shelf), F.col("one") + 1) + part).alias("shelf"), F.lit(0).alias("kind"), "id", "v", "one", "two",
+        F.lit(None).cast("array<double>").alias("bounds"), F.lit(0.0).alias("least"),
     )
 
     def rerank(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        at, held, ids, matrix, two = None, [], None, None, None
+        at, held, shelf = None, [], None
         for batch in batches:
-            for key, rows in batch.groupby(["one", "part"], sort=True):
+            for key, rows in batch.groupby("shelf", sort=True):
                 if key != at:
-                    at, held, matrix = key, [], None
+                    at, held, shelf = key, [], None
                 own = rows[rows["kind"] == 0]
                 if len(own):
                     held.append(own)
                 asked = rows[rows["kind"] == 1]
-                if not len(asked) or not held:
+                if not len(asked) or (shelf is None and not held):
                     continue
-                if matrix is None:
-                    ids = np.concatenate([h["id"].to_numpy() for h in held])
-                    matrix = np.vstack([np.vstack(h["v"].to_numpy()) for h in held])
-                    two = np.concatenate([h["two"].to_numpy() for h in held])
-                yield _best(asked, ids, matrix, index.second[two], index.cut, neighbours)
+                if shelf is None:
+                    entry = pd.concat(held)
+                    place = np.searchsorted(shelves[key], entry["one"].to_numpy())
+                    shelf = entry["id"].to_numpy(), np.vstack(entry["v"].to_numpy()), place, entry["two"].to_numpy()
+                    held = []
+                yield _best(asked, *shelf, index, neighbours)
 
     found = (
         entries.unionByName(probes)
-        .repartition("one", "part")
-        .sortWithinPartitions("one", "part", "kind")
+        .repartition("shelf")
+        .sortWithinPartitions("shelf", "kind")
         .mapInPandas(rerank, "query_id long, vec_id long, score double")
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= neighbours).select("query_id", "rank", "vec_id", "score")
 
 
-def _best(asked: pd.DataFrame, ids: np.ndarray, matrix: np.ndarray, centres: np.ndarray, cut: int, neighbours: int) -> pd.DataFrame:
-    """The best rows of one list for each query, among the cells that it visits."""
-    queries = np.vstack(asked["v"].to_numpy())
-    query_ids, found = asked["id"].to_numpy(), []
-    for i in range(0, len(queries), 256):
-        q, own = queries[i : i + 256], query_ids[i : i + 256]
-        visited = q[:, cut:] @ centres.T >= asked["bound"].to_numpy()[i : i + 256, None] - _SLACK
+def _best(
+    asked: pd.DataFrame, ids: np.ndarray, matrix: np.ndarray, place: np.ndarray, two: np.ndarray, index: MultiIndex, neighbours: int
+) -> pd.DataFrame:
+    """The best rows of one shelf for each query, among the cells that it visits."""
+    queries, bounds = np.vstack(asked["v"].to_numpy()), np.vstack(asked["bounds"].to_numpy())
+    query_ids, leasts, found = asked["id"].to_numpy(), asked["least"].to_numpy(), []
+    for i in range(0, len(queries), 128):
+        q, own, least = queries[i : i + 128], query_ids[i : i + 128], leasts[i : i + 128]
+        visited = (q[:, index.cut :] @ index.second.T)[:, two] >= bounds[i : i + 128][:, place]
+        # One product of whole matrices costs less than picking the visited rows of every query.
         products = np.where(visited & (own[:, None] != ids), q @ matrix.T, -np.inf)
-        least = asked["least"].to_numpy()[i : i + 256]
         if len(ids) > neighbours:
             least = np.maximum(least, np.partition(products, -neighbours, axis=1)[:, -neighbours] - _SLACK)
         row, column = np.nonzero((products >= least[:, None]) & (products > -np.inf))
