@@ -11,7 +11,8 @@
   began just before it. ``insert_only`` mode reproduces the older loader: it
   relabels only the window's days and inserts (key, id) pairs it has not seen,
   so an event whose session changed is stored twice.
-* :func:`daily_run` runs the three in order for one delivery day.
+* :func:`daily_run` runs the three in order for one delivery day, and
+  :func:`daily_runs` does so for several days, with neighbouring days side by side.
 
 Target tables are narrowed to the run window before every anti join, so a
 daily run touches six days of each table, not the whole history.
@@ -21,6 +22,8 @@ from __future__ import annotations
 
 import datetime as _dt
 import math
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,7 +96,11 @@ def ingest(
     # by row, so that copies inside the delivery all stay; everything else counts by key.
     own = (F.col("_ingest_date") == F.lit(win.as_of)) & (F.col("_ingest_ts") == ingest_time(win.as_of))
     absent = rows_absent_from(batch, target.where(~own), NATURAL_KEY, null_safe)
-    tables.append(absent.exceptAll(target.where(own).select(*absent.columns)), BRONZE, warehouse)
+    written = target.where(own).select(*absent.columns)
+    # A delivery that comes for the first time has nothing to compare with; only its own partition is looked at.
+    if written.limit(1).collect():
+        absent = absent.exceptAll(written)
+    tables.append(absent, BRONZE, warehouse)
 
 
 def bronze_to_silver(
@@ -205,6 +212,7 @@ def silver_to_gold(
     gap_seconds: int = SESSION_GAP_SECONDS,
     null_keys: str = "fail",
     null_safe: bool = True,
+    silver: DataFrame | None = None,
 ) -> None:
     """Label silver actions with session ids and write them to gold.
 
@@ -223,11 +231,14 @@ def silver_to_gold(
 
     ``null_keys``: a NULL user, product or time gives no session id; ``fail``
     stops the job with a clear message, ``skip`` leaves such rows out of gold.
+
+    ``silver`` optionally gives the silver table as it was read before, so that
+    rows added since do not count.
     """
     lo, hi = parse_date(start), parse_date(end)
     if lo is not None and hi is not None and lo > hi:
         raise ValueError(f"start date {lo} is after end date {hi}")
-    silver = tables.read_table(spark, SILVER, warehouse)
+    silver = tables.read_table(spark, SILVER, warehouse) if silver is None else silver
     gold = tables.read_table(spark, GOLD, warehouse)
     cols = [f.name for f in GOLD.schema.fields]
 
@@ -299,6 +310,57 @@ def daily_run(
         )
 
 
+def daily_runs(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse: str,
+    days: Iterable,
+    mode: str = REPLACE,
+    lateness_days: int = LATENESS_DAYS,
+    gap_seconds: int = SESSION_GAP_SECONDS,
+    null_keys: str = "fail",
+    after: Callable[[_dt.date, str], None] | None = None,
+) -> None:
+    """A daily run for each of ``days``, in the given order, with the layers of neighbouring days side by side.
+
+    While gold labels one day, silver takes the next one and bronze loads the
+    one after it. A layer takes a day once the layer before it has succeeded with
+    that day, and reads that layer as it was then, so the tables end as after one
+    :func:`daily_run` after another. A failure ends the layers that wait for it.
+    ``after(day, layer)`` is called after each load, before that layer's next one.
+    """
+    def load(win, _):
+        ingest(spark, source_dir, warehouse, win.start, win.end, win.as_of, lateness_days)
+
+    def keep(win, _):
+        bronze_to_silver(spark, warehouse, win.start, win.end, win.as_of, lateness_days=lateness_days)
+        return tables.read_table(spark, SILVER, warehouse)
+
+    def label(win, silver):
+        silver_to_gold(
+            spark, warehouse, win.start, win.end, mode=mode, gap_seconds=gap_seconds, null_keys=null_keys, silver=silver
+        )
+
+    def step(run, layer, win, day_before, layer_before):
+        if day_before is not None:
+            day_before.result()
+        done = run(win, layer_before and layer_before.result())
+        if after is not None:
+            after(win.as_of, layer)
+        return done
+
+    steps = (("bronze", load), ("silver", keep), ("gold", label))
+    last = dict.fromkeys(("bronze", "silver", "gold"))
+    with ThreadPoolExecutor(1) as bronze, ThreadPoolExecutor(1) as silver, ThreadPoolExecutor(1) as gold:
+        for day in days:
+            win, before = RunWindow.for_delivery(day, lateness_days), None
+            for (layer, run), worker in zip(steps, (bronze, silver, gold), strict=True):
+                before = last[layer] = worker.submit(step, run, layer, win, last[layer], before)
+    for run in last.values():
+        if run is not None:
+            run.result()
+
+
 def layer_counts(spark: SparkSession, warehouse: str) -> DataFrame:
     """Rows and distinct natural keys of each layer table."""
     out = None

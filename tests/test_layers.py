@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import events
-from sessionflow.model import BRONZE, GOLD, NATURAL_KEY, SILVER
+from sessionflow.model import BRONZE, GOLD, LAYERS, NATURAL_KEY, SILVER
 from sessionflow.plans import layers
 from sessionflow.plans.stand_in import map_dense, map_plain
 from sessionflow.sources import tables
@@ -264,3 +264,35 @@ def test_missing_value_in_a_required_column_stops_the_write(spark, scratch):
             row = row.withColumn(f.name, F.lit(None).cast(f.dataType))
     with pytest.raises(Exception, match="NULL in NOT NULL column"):
         tables.conform(row, BRONZE).collect()
+
+
+@pytest.mark.parametrize("mode", ["replace", "insert_only"])
+def test_days_side_by_side_equal_days_one_after_another(spark, scratch, mode):
+    source = f"{scratch}/src"
+    days = ["2024-01-10", "2024-01-11", "2024-01-12"]
+    # Made-up events: each later delivery brings one that joins or extends a session of the first.
+    for day, times in zip(days, (("10 23:50", "10 23:59"), ("10 23:54", "11 00:03"), ("10 23:46", "12 09:00")), strict=True):
+        write_delivery(events(spark, [("u1", "a", f"2024-01-{t}:00", "VS") for t in times]), source, day)
+    counts, results = [], []
+
+    def count(day, layer):
+        counts.append((layer, day.day, tables.read_table(spark, LAYERS[layer], f"{scratch}/together").count()))
+
+    layers.daily_runs(spark, source, f"{scratch}/together", days, mode=mode, after=count)
+    for day in days:
+        layers.daily_run(spark, source, f"{scratch}/alone", day, mode=mode)
+    for name in ("together", "alone"):
+        gold = tables.read_table(spark, GOLD, f"{scratch}/{name}")
+        results.append(sorted(gold.select("timestamp", "session_id", "_ingest_date").collect()))
+    assert results[0] == results[1]
+    assert [n for layer, _, n in sorted(counts) if layer != "gold"] == [2, 4, 6, 2, 4, 6]
+    assert [n for layer, _, n in sorted(counts) if layer == "gold"] == ([2, 4, 6] if mode == "replace" else [2, 5, 11])
+
+
+def test_a_failed_day_ends_the_days_after_it(spark, scratch):
+    source, warehouse = f"{scratch}/src", f"{scratch}/wh"
+    for day in ("2024-01-10", "2024-01-12"):
+        write_delivery(events(spark, [("u1", "a", f"{day} 12:00:00", "VS")]), source, day)
+    with pytest.raises(MissingDeliveryError):
+        layers.daily_runs(spark, source, warehouse, ["2024-01-10", "2024-01-11", "2024-01-12"])
+    assert [tables.read_table(spark, spec, warehouse).count() for spec in LAYERS.values()] == [1, 1, 1]
