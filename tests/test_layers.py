@@ -296,3 +296,14 @@ def test_a_failed_day_ends_the_days_after_it(spark, scratch):
     with pytest.raises(MissingDeliveryError):
         layers.daily_runs(spark, source, warehouse, ["2024-01-10", "2024-01-11", "2024-01-12"])
     assert [tables.read_table(spark, spec, warehouse).count() for spec in LAYERS.values()] == [1, 1, 1]
+
+
+def test_inserted_labels_depend_on_silver_only(spark, scratch):
+    source, warehouse = f"{scratch}/src", f"{scratch}/wh"
+    write_delivery(events(spark, [("u1", "a", f"2024-01-10 12:0{m}:00", "VS") for m in (0, 4, 8)]), source, "2024-01-10")
+    layers.daily_run(spark, source, warehouse, "2024-01-10", mode="insert_only")
+    # Silver loses the action in the middle, which gold still has.
+    tables.delete_rows(spark, SILVER, warehouse, F.col("timestamp") == F.lit(dt.datetime(2024, 1, 10, 12, 4)))
+    layers.silver_to_gold(spark, warehouse, "2024-01-05", "2024-01-10", mode="insert_only")
+    ids = [r[0].rsplit("#")[-1] for r in tables.read_table(spark, GOLD, warehouse).select("session_id").collect()]
+    assert sorted(ids) == ["1704888000"] * 3 + ["1704888480"]
