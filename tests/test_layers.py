@@ -307,3 +307,16 @@ def test_inserted_labels_depend_on_silver_only(spark, scratch):
     layers.silver_to_gold(spark, warehouse, "2024-01-05", "2024-01-10", mode="insert_only")
     ids = [r[0].rsplit("#")[-1] for r in tables.read_table(spark, GOLD, warehouse).select("session_id").collect()]
     assert sorted(ids) == ["1704888000"] * 3 + ["1704888480"]
+
+
+def test_arrivals_taken_together_keep_their_first_lineage(spark, scratch):
+    source, warehouse = f"{scratch}/src", f"{scratch}/wh"
+    write_delivery(events(spark, [("u1", "a", "2024-01-10 12:00:00", "VS")] * 2), source, "2024-01-10")
+    write_delivery(events(spark, [("u1", "a", "2024-01-10 12:00:00", "VS"), (None, "b", "2024-01-09 12:00:00", "VS")]), source, "2024-01-11")
+    days = [dt.date(2024, 1, 10), dt.date(2024, 1, 11)]
+    for day in days:
+        layers.ingest(spark, source, warehouse, as_of=day)
+    for _ in range(2):
+        layers.arrivals_to_silver(spark, warehouse, days)
+        rows = tables.read_table(spark, SILVER, warehouse).select("event_id", "_ingest_date").collect()
+        assert sorted(map(tuple, rows)) == [("a", days[0]), ("b", days[1])]
