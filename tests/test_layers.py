@@ -320,3 +320,57 @@ def test_arrivals_taken_together_keep_their_first_lineage(spark, scratch):
         layers.arrivals_to_silver(spark, warehouse, days)
         rows = tables.read_table(spark, SILVER, warehouse).select("event_id", "_ingest_date").collect()
         assert sorted(map(tuple, rows)) == [("a", days[0]), ("b", days[1])]
+
+
+@pytest.mark.parametrize("mode", ["replace", "insert_only"])
+def test_a_backlog_ends_as_daily_runs_do_and_moves_gold_once(spark, scratch, monkeypatch, mode):
+    source = f"{scratch}/src"
+    days = [f"2024-01-{d}" for d in (10, 11, 12, 14)]
+    # Made-up events: copies inside a delivery and across two, late ones that join sessions, and one too late.
+    brought = (
+        ["10 23:50", "10 23:59", "10 23:59", "05 10:00"],
+        ["10 23:54", "11 00:03", "10 23:59", "11 08:00"],
+        ["10 23:46", "12 09:00", "12 09:00", "11 07:56", "06 10:00"],
+        ["14 00:00", "11 00:07", "12 09:00", "09 09:00", "08 09:00"],
+    )
+    for day, times in zip(days, brought, strict=True):
+        write_delivery(events(spark, [("u1", k, f"2024-01-{t}:00", "VS") for t in times for k in "ad"]), source, day)
+    for day in days:
+        layers.daily_run(spark, source, f"{scratch}/alone", day, mode=mode)
+    writes = []
+    for name in ("append", "overwrite_partitions"):
+        def write(df, spec, *args, _write=getattr(tables, name), **more):
+            writes.append(spec.name)
+            _write(df, spec, *args, **more)
+
+        monkeypatch.setattr(tables, name, write)
+    layers.daily_runs(spark, source, f"{scratch}/together", days, mode=mode)
+    assert writes == ["bronze", "silver", "gold"]
+
+    def rows(name):
+        # The delivered file's path is the same for both.
+        return [sorted(tables.read_table(spark, spec, f"{scratch}/{name}").collect()) for spec in LAYERS.values()]
+
+    assert rows("together") == rows("alone")
+    layers.daily_runs(spark, source, f"{scratch}/together", days, mode=mode)
+    layers.daily_run(spark, source, f"{scratch}/alone", days[-1], mode=mode)
+    assert rows("together")[:2] == rows("alone")[:2]
+    if mode == "replace":
+        assert rows("together") == rows("alone")
+
+
+def test_a_backlog_completes_a_half_written_later_delivery(spark, scratch):
+    source = f"{scratch}/src"
+    for day, copies in (("2024-01-10", 1), ("2024-01-11", 3)):
+        write_delivery(events(spark, [("u1", "a", "2024-01-10 12:00:00", "VS")] * copies), source, day)
+    for name in ("alone", "together"):
+        layers.ingest(spark, source, f"{scratch}/{name}", as_of="2024-01-11")
+        # One of three copies is left, as after a write that was stopped half-way.
+        one = spark.createDataFrame(tables.read_table(spark, BRONZE, f"{scratch}/{name}").limit(1).collect(), BRONZE.schema)
+        tables.overwrite_partitions(one, BRONZE, f"{scratch}/{name}")
+    days = [dt.date(2024, 1, 10), dt.date(2024, 1, 11)]
+    for day in days:
+        layers.ingest(spark, source, f"{scratch}/alone", as_of=day)
+    layers.ingest_deliveries(spark, source, f"{scratch}/together", days)
+    results = [sorted(tables.read_table(spark, BRONZE, f"{scratch}/{n}").collect()) for n in ("alone", "together")]
+    assert results[0] == results[1] and len(results[0]) == 3
