@@ -36,6 +36,21 @@ def distinct_by_key(
     )
 
 
+def dealt_by_day(df: DataFrame, keys: Sequence[str] = NATURAL_KEY, day: str = "date") -> tuple[DataFrame, list[str]]:
+    """Shuffle rows once, so that those with equal keys lie in one task and a task holds few event days.
+
+    ``day`` follows from the key. Also returns the columns to group by after that:
+    the key, and what the rows were dealt out by, so that Spark does not shuffle them
+    again. The result can be written by day or by arrival without gathering it.
+
+    Rows go by day and the first part of the key, the account. Where an account's rows
+    follow each other, as in the layer tables, its long id then hardly adds to the
+    shuffle; a busy account is spread over its days.
+    """
+    rows = df.withColumn("_sf_place", F.pmod(F.hash(keys[0]), F.lit(4096)))
+    return rows.repartitionByRange(day, "_sf_place"), [day, "_sf_place", *keys]
+
+
 def key_multiplicity(df: DataFrame, keys: Sequence[str] = NATURAL_KEY) -> DataFrame:
     """Rows per natural key; the counts add up to the table's row count."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))

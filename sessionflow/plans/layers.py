@@ -41,7 +41,7 @@ from sessionflow.model import (
     RunWindow,
     parse_date,
 )
-from sessionflow.operators.dedupe import distinct_by_key
+from sessionflow.operators.dedupe import dealt_by_day, distinct_by_key
 from sessionflow.operators.filters import filter_arrival_day, filter_date_range, filter_lateness, filter_user_actions
 from sessionflow.operators.merge import rows_absent_from
 from sessionflow.operators.sessions import rows_without_session, sessionize
@@ -130,13 +130,13 @@ def ingest_deliveries(
     # As for a single day, rows that the same delivery has written before count one by one.
     load = ("_ingest_date", "_ingest_ts")
     absent = rows_absent_from(batch, target, except_same=load)
-    earliest = F.min("_ingest_date").over(Window.partitionBy(*NATURAL_KEY))
-    absent = absent.withColumn("_sf_first", earliest).where("_ingest_date = _sf_first").drop("_sf_first")
+    absent, key = dealt_by_day(absent)
+    earliest = F.min("_ingest_date").over(Window.partitionBy(*key))
+    absent = absent.withColumn("_sf_first", earliest).where("_ingest_date = _sf_first").select(*batch.columns)
     own = F.col("_ingest_date").isin(days) & (F.col("_ingest_ts") == F.col("_ingest_date").cast("timestamp"))
     written = target.where(own).select(*absent.columns)
-    if written.limit(1).collect():
-        absent = absent.exceptAll(written)
-    tables.append(absent, BRONZE, warehouse)
+    again = bool(written.limit(1).collect())
+    tables.append(absent.exceptAll(written) if again else absent, BRONZE, warehouse, gather=again)
     return days
 
 
