@@ -160,9 +160,9 @@ def bronze_to_silver(
     win = _window(start, end, as_of, lateness_days)
     bronze = tables.read_table(spark, BRONZE, warehouse)
     bronze = filter_date_range(filter_arrival_day(bronze, win.as_of), win.start, win.end)
-    actions = distinct_by_key(filter_user_actions(bronze, kinds))
     target = filter_date_range(tables.read_table(spark, SILVER, warehouse), win.start, win.end, ts=None)
-    tables.append(rows_absent_from(actions, target, NATURAL_KEY, null_safe), SILVER, warehouse)
+    absent = rows_absent_from(filter_user_actions(bronze, kinds), target, NATURAL_KEY, null_safe)
+    tables.append(distinct_by_key(absent), SILVER, warehouse)
 
 
 def arrivals_to_silver(
@@ -177,10 +177,11 @@ def arrivals_to_silver(
     if not days:
         return
     arrived = tables.read_table(spark, BRONZE, warehouse).where(F.col("_ingest_date").isin(days))
-    actions = distinct_by_key(filter_user_actions(filter_lateness(arrived, "_ingest_date", days=lateness_days), kinds))
+    actions = filter_user_actions(filter_lateness(arrived, "_ingest_date", days=lateness_days), kinds)
     first = days[0] - _dt.timedelta(days=lateness_days)
     target = filter_date_range(tables.read_table(spark, SILVER, warehouse), first, days[-1], ts=None)
-    tables.append(rows_absent_from(actions, target), SILVER, warehouse)
+    absent, key = dealt_by_day(rows_absent_from(actions, target))
+    tables.append(distinct_by_key(absent, key), SILVER, warehouse, gather=False)
 
 
 def _split_null_keys(df: DataFrame, null_keys: str) -> DataFrame:

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import events
-from sessionflow.model import BRONZE, GOLD, SILVER, SOURCE_SCHEMA
+from sessionflow.model import BRONZE, GOLD, SILVER, SOURCE_SCHEMA, parse_date
 from sessionflow.operators.filters import filter_arrival_day, filter_date_range
 from sessionflow.plans import audits, delivery_checks, late_changes, layers, session_reports
 from sessionflow.sources import tables
@@ -111,3 +111,22 @@ def test_session_summary_shuffles_events_once(spark, sf0001):
 def test_exact_time_windows_shuffle_events_once(spark, sf0001):
     text = plan(session_reports.exact_time_session_windows(spark, sf0001))
     assert text.split("\n\n")[0].count("Exchange") <= 2
+
+
+def test_a_backlog_is_shuffled_once_per_layer(spark, scratch, monkeypatch):
+    rows = [("u1", "a", "2024-01-10 12:00:00", "VS"), ("u1", "b", "2024-01-09 12:00:00", "VS")]
+    days = ["2024-01-10", "2024-01-11"]
+    for day in days:
+        write_delivery(events(spark, rows), f"{scratch}/src", day)
+    written, append = [], tables.append
+
+    def seen(df, spec, warehouse, **how):
+        # Without ``gather`` the rows are written where they are.
+        written.append((plan(df).split("\n\n")[0].count("Exchange"), how.get("gather", True)))
+        append(df, spec, warehouse, **how)
+
+    monkeypatch.setattr(tables, "append", seen)
+    there = layers.ingest_deliveries(spark, f"{scratch}/src", f"{scratch}/wh", map(parse_date, days))
+    layers.arrivals_to_silver(spark, f"{scratch}/wh", there)
+    assert written == [(1, False), (1, False)]
+    assert tables.read_table(spark, SILVER, f"{scratch}/wh").count() == 2
