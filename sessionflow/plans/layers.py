@@ -319,13 +319,13 @@ def silver_to_gold(
             fresh = fresh.withColumn("_sf_seed", F.lit(False)).unionByName(seed_rows, allowMissingColumns=True)
         else:
             fresh = fresh.withColumn("_sf_seed", F.lit(False))
-        labelled = sessionize(
-            fresh, gap_seconds=gap_seconds, start_hint="_sf_hint"
-        )
-        out = labelled.where(~F.col("_sf_seed")).select(*cols)
+        labelled = sessionize(fresh, gap_seconds=gap_seconds, start_hint="_sf_hint", keep_start=True)
+        # The id repeats the account, so it is made once the rows are gathered by day.
+        rows = labelled.where(~F.col("_sf_seed")).select(*(c for c in cols if c != "session_id"), "session_start")
+        out = rows.hint("rebalance", "date").withColumn("session_id", session_id(start="session_start"))
         # Gold is only read before ``lo`` (the seeds) and only partitions from
         # ``lo`` on are replaced, so one job can read and overwrite it.
-        tables.overwrite_partitions(out, GOLD, warehouse)
+        tables.overwrite_partitions(out, GOLD, warehouse, gather=False)
         return
 
     if mode != INSERT_ONLY:
