@@ -51,6 +51,22 @@ def dealt_by_day(df: DataFrame, keys: Sequence[str] = NATURAL_KEY, day: str = "d
     return rows.repartitionByRange(day, "_sf_place"), [day, "_sf_place", *keys]
 
 
+def gathered_by_day(df: DataFrame, keys: Sequence[str] = NATURAL_KEY, ts: str = "timestamp") -> tuple[DataFrame, list[str]]:
+    """Shuffle rows once by event day and group of accounts, so that rows with equal keys lie in one task.
+
+    As :func:`dealt_by_day`, for rows that are only counted afterwards: their days
+    need not lie apart, so the rows are not read first to find out where to cut.
+    Also returns the columns to group by after that.
+
+    The rows take little space in the shuffle and much more in memory, so they keep
+    all of the session's shuffle partitions, which Spark would otherwise join by
+    their size in the shuffle.
+    """
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = df.withColumns({"_sf_day": F.to_date(ts), "_sf_place": F.pmod(F.hash(keys[0]), F.lit(4096))})
+    return rows.repartition(tasks, "_sf_day", "_sf_place"), ["_sf_day", "_sf_place", *keys]
+
+
 def key_multiplicity(df: DataFrame, keys: Sequence[str] = NATURAL_KEY) -> DataFrame:
     """Rows per natural key; the counts add up to the table's row count."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))

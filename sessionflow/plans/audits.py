@@ -61,12 +61,14 @@ def date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.groupBy(event_date("timestamp").alias("date")).agg(F.count(F.lit(1)).alias("rows"))
 
 
-def distinct_rows(df: DataFrame, name: str) -> DataFrame:
+def distinct_rows(df: DataFrame, name: str, of_events: bool = False) -> DataFrame:
     """Row count against whole-row distinct count (NULLs equal), for one table.
 
-    One pass: group by every column counting copies, then add the copies up.
+    One pass: group by every column counting copies, then add the copies up. A
+    large table ``of_events``, with the account first, is dealt out by event day before that.
     """
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_sf_n"))
+    rows, columns = dedupe.gathered_by_day(df, df.columns) if of_events else (df, df.columns)
+    per_row = rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("_sf_n"))
     return per_row.agg(
         F.lit(name).alias("table_name"),
         F.coalesce(F.sum("_sf_n"), F.lit(0)).cast("long").alias("rows"),
