@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sessionflow.model import LATENESS_DAYS, NATURAL_KEY, SESSION_GAP_SECONDS, SESSION_KEYS, USER_ACTION_KINDS
 from sessionflow.functions.columns import epoch_seconds
+from sessionflow.operators.dedupe import gathered_by_day
 from sessionflow.operators.filters import filter_user_actions
 from sessionflow.operators.sessions import session_slots
 from sessionflow.sources.tables import USAGE_EVENTS, load
@@ -95,13 +96,14 @@ def row_fates(usage: DataFrame, lateness_days: int = LATENESS_DAYS) -> DataFrame
     """Rows per delivery day by what becomes of them on the way to a labelled event.
 
     Rows are counted by key and delivery day first; a key then has at most one
-    row per delivery day.
+    row per delivery day. The rows are shuffled once.
     """
     date = F.to_date("timestamp")
-    counted = usage.groupBy(*NATURAL_KEY, "batch_date").agg(F.count(F.lit(1)).alias("n"))
+    rows, key = gathered_by_day(usage)
+    counted = rows.groupBy(*key, "batch_date").agg(F.count(F.lit(1)).alias("n"))
     late = date < F.date_sub("batch_date", lateness_days)
     accepted = date.isNotNull() & (date <= F.col("batch_date")) & ~late
-    first = F.min(F.when(accepted, F.col("batch_date"))).over(Window.partitionBy(*NATURAL_KEY))
+    first = F.min(F.when(accepted, F.col("batch_date"))).over(Window.partitionBy(*key))
     fate = (
         F.when(date.isNull(), "no_time")
         .when(date > F.col("batch_date"), "future")
