@@ -3,8 +3,10 @@ import uuid
 
 import pytest
 
+from sessionflow.plans import first_deliveries
 from sessionflow.plans.first_deliveries import COLUMNS, register_events
 from sessionflow.sources.keyed_tables import KeyedTable
+from sessionflow.sources.tables import USAGE_EVENTS, load
 
 DAY = dt.date(2024, 1, 10)
 
@@ -58,3 +60,13 @@ def test_daily_load_does_not_shuffle_the_register(spark, register):
     whole_keys, null_keys = plan.split("LeftAnti")[1:]
     assert "Bucketed: true" in whole_keys and whole_keys.count("Exchange") == 1  # the new rows
     assert "isnull(user_id" in null_keys and "NestedLoop" not in plan
+
+
+def test_register_gets_buckets_for_its_size(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(first_deliveries, "ROWS_PER_BUCKET", 100)
+    events = first_deliveries.first_deliveries(spark, sf0001)
+    rows = load(spark, sf0001, USAGE_EVENTS).count()
+    assert rows >= 1000
+    name = events._jdf.queryExecution().analyzed().toString().split("SubqueryAlias ")[1].split()[0]
+    described = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
+    assert int(described["Num Buckets"]) == rows // 100
