@@ -78,8 +78,8 @@ def distinct_rows(df: DataFrame, name: str, of_events: bool = False) -> DataFram
 
 def distinct_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows against distinct rows of the delivered and the labelled tables."""
-    return distinct_rows(load(spark, data_dir, USAGE_EVENTS), USAGE_EVENTS).unionByName(
-        distinct_rows(load(spark, data_dir, SESSION_EVENTS), SESSION_EVENTS)
+    return distinct_rows(load(spark, data_dir, USAGE_EVENTS), USAGE_EVENTS, of_events=True).unionByName(
+        distinct_rows(load(spark, data_dir, SESSION_EVENTS), SESSION_EVENTS, of_events=True)
     )
 
 
@@ -312,15 +312,23 @@ def layer_audit(spark: SparkSession, warehouse: str) -> DataFrame:
     out = None
     for spec in (BRONZE, SILVER, GOLD):
         t = read_table(spark, spec, warehouse)
-        whole = t.groupBy(*t.columns).agg(F.count(F.lit(1)).alias("_sf_n")).agg(
-            F.sum("_sf_n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
-        )
-        parts = [whole]
+        # Equal rows have equal keys: both are counted where one shuffle has put them.
+        rows, key = dedupe.gathered_by_day(t)
+        ids = [F.min("session_id").alias("_sf_id"), F.max("session_id").alias("_sf_other")] if spec is GOLD else []
+        rest = [c for c in t.columns if c not in NATURAL_KEY]
+        per_row = rows.groupBy(*key, *rest).agg(F.count(F.lit(1)).alias("_sf_n"))
+        per_key = per_row.groupBy(*key).agg(F.sum("_sf_n").alias("_sf_n"), F.count(F.lit(1)).alias("_sf_rows"), *ids)
+        several = F.count(F.when(F.col("_sf_id") < F.col("_sf_other"), True)) if ids else F.lit(None).cast("long")
+        parts = [
+            per_key.agg(
+                F.sum("_sf_n").alias("rows"),
+                F.sum("_sf_rows").alias("distinct_rows"),
+                F.count(F.lit(1)).alias("distinct_keys"),
+                several.alias("keys_with_several_ids"),
+            )
+        ]
         if spec is GOLD:
-            parts.append(key_count(t).select("distinct_keys", "keys_with_several_ids"))
             parts.append(session_count(t).select("sessions"))
-        else:
-            parts.append(t.select(*NATURAL_KEY).distinct().agg(F.count(F.lit(1)).alias("distinct_keys")))
         row = _fold(parts, cols).select(
             F.lit(spec.name).alias("layer"),
             F.coalesce(F.col("rows"), F.lit(0)).alias("rows"),
