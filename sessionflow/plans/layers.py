@@ -41,7 +41,7 @@ from sessionflow.model import (
     RunWindow,
     parse_date,
 )
-from sessionflow.operators.dedupe import dealt_by_day, distinct_by_key
+from sessionflow.operators.dedupe import dealt_by_day, distinct_by_key, gathered_by_day
 from sessionflow.operators.filters import filter_arrival_day, filter_date_range, filter_lateness, filter_user_actions
 from sessionflow.operators.merge import rows_absent_from
 from sessionflow.operators.sessions import rows_without_session, sessionize
@@ -503,7 +503,8 @@ def layer_counts(spark: SparkSession, warehouse: str) -> DataFrame:
     out = None
     for spec in (BRONZE, SILVER, GOLD):
         t = tables.read_table(spark, spec, warehouse)
-        per_key = t.groupBy(*NATURAL_KEY).agg(F.count(F.lit(1)).alias("_sf_n"))
+        rows, key = gathered_by_day(t)
+        per_key = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("_sf_n"))
         part = per_key.agg(
             F.lit(spec.name).alias("layer"),
             F.coalesce(F.sum("_sf_n"), F.lit(0)).cast("long").alias("rows"),

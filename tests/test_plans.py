@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from helpers import events
 from sessionflow.model import BRONZE, GOLD, SILVER, SOURCE_SCHEMA, parse_date
 from sessionflow.operators.filters import filter_arrival_day, filter_date_range
-from sessionflow.plans import audits, delivery_checks, late_changes, layers, session_reports
+from sessionflow.plans import audits, delivery_checks, late_changes, layers, session_reports, usage_patterns
 from sessionflow.sources import tables
 from sessionflow.sources.deliveries import write_delivery
 
@@ -130,3 +130,19 @@ def test_a_backlog_is_shuffled_once_per_layer(spark, scratch, monkeypatch):
     layers.arrivals_to_silver(spark, f"{scratch}/wh", there)
     assert written == [(1, False), (1, False)]
     assert tables.read_table(spark, SILVER, f"{scratch}/wh").count() == 2
+
+
+def test_events_are_shuffled_by_day_and_not_by_key_to_be_counted(spark, warehouse, sf0001):
+    counts = (
+        audits.layer_audit(spark, warehouse),
+        layers.layer_counts(spark, warehouse),
+        audits.distinct_row_count(spark, sf0001),
+        usage_patterns.delivered_row_fates(spark, sf0001),
+    )
+    for text in map(plan, counts):
+        assert "hashpartitioning(_sf_day" in text and "hashpartitioning(user_id" not in text
+
+
+def test_layer_tables_are_packed_tightly(spark, warehouse):
+    files = [f for spec in (BRONZE, SILVER, GOLD) for f in tables.read_table(spark, spec, warehouse).inputFiles()]
+    assert files and all(f.endswith(".zstd.parquet") for f in files)
